@@ -282,3 +282,25 @@ def approx_distinct_teams_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_team_names_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.similar_team_names(_current(spark, folder))
+
+
+# --- feed files -----------------------------------------------------------------------------
+
+def read_matches_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.sources.feed_csv import read_matches_csv
+
+    return read_matches_csv(tables.feed_lines(spark, folder))
+
+
+def feed_file_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.sources.feed_csv import feed_file_validation
+
+    return feed_file_validation(tables.feed_lines(spark, folder))
+
+
+def process_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.batch import process_feed
+    from pitchside.session import input_tag, shared_dir
+
+    out = shared_dir(spark, "process_feed", input_tag(folder))
+    return process_feed(spark, tables.feed_lines(spark, folder), out)["team_stats"]
