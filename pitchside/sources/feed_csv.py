@@ -99,7 +99,7 @@ def read_matches_csv(lines: DataFrame) -> DataFrame:
 
     def bound(name):
         pos = F.array_position(F.col("header"), name)
-        return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))).alias(name)
+        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int"))).alias(name)
 
     return data.select(*[bound(c) for c in RECORD_COLUMNS], "file_name", "line_no")
 
