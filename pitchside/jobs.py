@@ -304,3 +304,33 @@ def process_feed_job(spark: SparkSession, folder: str) -> DataFrame:
 
     out = shared_dir(spark, "process_feed", input_tag(folder))
     return process_feed(spark, tables.feed_lines(spark, folder), out)["team_stats"]
+
+
+# --- streams --------------------------------------------------------------------------------
+
+def _stream_paths(spark, name, folder):
+    from pitchside.session import input_tag, shared_dir
+    from pitchside.streaming.feed_streams import StreamPaths
+
+    return StreamPaths(shared_dir(spark, "streams", name, input_tag(folder)))
+
+
+def _stream_job(name):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        from pitchside.streaming import feed_streams
+
+        return getattr(feed_streams, name)(spark, folder, _stream_paths(spark, name, folder))
+
+    job.__name__ = f"{name}_job"
+    job.__doc__ = f"Run the ``{name}`` stream over everything that has arrived and return its table."
+    return job
+
+
+stream_team_stats_job = _stream_job("stream_team_stats")
+stream_prepare_matches_job = _stream_job("stream_prepare_matches")
+stream_league_standings_job = _stream_job("stream_league_standings")
+stream_dedupe_feed_job = _stream_job("stream_dedupe_feed")
+stream_apply_updates_job = _stream_job("stream_apply_updates")
+stream_quarantine_job = _stream_job("stream_quarantine")
+stream_arrival_counts_job = _stream_job("stream_arrival_counts")
+stream_kickoff_windows_watermarked_job = _stream_job("stream_kickoff_windows_watermarked")
