@@ -29,7 +29,7 @@ def repair_quotes(text: Column) -> Column:
     return F.replace(closed, F.lit("u'"), F.lit('"'))
 
 
-def _closes_at_end(text: Column) -> Column:
+def closes_at_end(text: Column) -> Column:
     """True when the first top-level JSON value of ``text`` ends at its last character.
 
     String literals are removed, leaving only brackets outside strings; the
@@ -61,7 +61,7 @@ def parse_object(repaired: Column) -> Column:
 def is_object_text(repaired: Column, parsed: Column) -> Column:
     """Whether ``repaired`` is exactly one strict JSON object between braces, given its parse."""
     return F.coalesce(
-        repaired.startswith("{") & repaired.endswith("}") & parsed.isNotNull() & _closes_at_end(repaired),
+        repaired.startswith("{") & repaired.endswith("}") & parsed.isNotNull() & closes_at_end(repaired),
         F.lit(False),
     )
 

@@ -334,3 +334,125 @@ stream_apply_updates_job = _stream_job("stream_apply_updates")
 stream_quarantine_job = _stream_job("stream_quarantine")
 stream_arrival_counts_job = _stream_job("stream_arrival_counts")
 stream_kickoff_windows_watermarked_job = _stream_job("stream_kickoff_windows_watermarked")
+
+
+# --- ratings, graphs and models -------------------------------------------------------------
+
+def _played(spark, folder):
+    """Home rows of current matches between two different named teams."""
+    from pyspark.sql import functions as F
+
+    home = _home(spark, folder)
+    return home.where(
+        F.col("team_home").isNotNull() & F.col("team_away").isNotNull() & (F.col("team_home") != F.col("team_away"))
+    )
+
+
+def team_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from pitchside.operators.graphs import connected_components
+
+    cur_rows = _current(spark, folder)
+    edges = cur_rows.select(F.col("team_home").alias("src"), F.col("team_away").alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    )
+    loners = cur_rows.select(F.explode(F.array("team_home", "team_away")).alias("t")).where(F.col("t").isNotNull())
+    edges = edges.union(loners.select(F.col("t").alias("src"), F.col("t").alias("dst")))
+    comps = connected_components(edges)
+    return comps.select(F.col("node").alias("team"), "component", "component_size")
+
+
+def team_strength_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pitchside.operators.graphs import pagerank
+
+    m = _played(spark, folder)
+    edges = m.select(F.inline(
+        F.when(F.col("goals_home") > F.col("goals_away"),
+               F.array(F.struct(F.col("team_away").alias("src"), F.col("team_home").alias("dst"), F.lit(1.0).alias("weight"))))
+        .when(F.col("goals_home") < F.col("goals_away"),
+              F.array(F.struct(F.col("team_home").alias("src"), F.col("team_away").alias("dst"), F.lit(1.0).alias("weight"))))
+        .otherwise(F.array(
+            F.struct(F.col("team_home").alias("src"), F.col("team_away").alias("dst"), F.lit(0.5).alias("weight")),
+            F.struct(F.col("team_away").alias("src"), F.col("team_home").alias("dst"), F.lit(0.5).alias("weight")),
+        ))
+    ))
+    scores = pagerank(edges)
+    return scores.select(
+        F.col("node").alias("team"), "score",
+        F.rank().over(Window.orderBy(F.desc("score"))).alias("rank"),
+    )
+
+
+def elo_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from pitchside.operators.graphs import connected_components
+    from pitchside.operators.ratings import elo_ratings
+
+    m = _played(spark, folder).where(F.col("kickoff").isNotNull())
+    comps = connected_components(m.select(F.col("team_home").alias("src"), F.col("team_away").alias("dst")))
+    return elo_ratings(m, comps.select("node", "component"))
+
+
+def goals_poisson_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.operators.models import goals_poisson_model
+
+    return goals_poisson_model(_home(spark, folder))
+
+
+def match_outcome_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.outcomes import match_outcome_model
+
+    return match_outcome_model(_results(spark, folder))
+
+
+# --- lineups, events, samples, ingestion -----------------------------------------------------
+
+def _current_raw(spark, folder):
+    """Current matches with season and matchday, raw players and events texts, league and start year."""
+    from pyspark.sql import functions as F
+
+    from pitchside.functions.seasons import season_parts
+
+    latest = records.latest_match_records(_feed(spark, folder)).where(
+        F.col("season").isNotNull() & F.col("competition_day").isNotNull()
+    )
+    league, start, _ = season_parts(F.col("season"))
+    return latest.select(league.alias("league"), start.alias("season_start_year"), "players", "events")
+
+
+def player_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.events import player_appearances
+
+    return player_appearances(_current_raw(spark, folder))
+
+
+def goal_minute_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.events import goal_minute_profile
+
+    return goal_minute_profile(_current_raw(spark, folder))
+
+
+def stratified_match_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.events import stratified_match_sample
+
+    return stratified_match_sample(_current(spark, folder))
+
+
+def incremental_feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the feed's files in four hash groups, one group twice, and return the ingested table."""
+    from pyspark.sql import functions as F
+
+    from pitchside.plans.ingest import FeedIngest
+    from pitchside.session import input_tag, shared_dir
+
+    feed = _feed(spark, folder)
+    ingest = FeedIngest(spark, shared_dir(spark, "ingest", input_tag(folder)))
+    group = F.pmod(F.xxhash64("source_file"), F.lit(4))
+    for g in (2, 0, 2, 3, 1):
+        ingest.ingest(feed.where(group == g))
+    return ingest.matches()

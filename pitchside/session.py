@@ -21,3 +21,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def input_tag(folder: str) -> str:
     """Short stable tag of an input folder, to keep outputs of different inputs apart."""
     return hashlib.sha1(folder.encode()).hexdigest()[:12]
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's Python functions to executors inside the tasks.
+
+    Only the pandas-based steps (name normalisation, Elo, model fits) run
+    Python on executors. Pickling the package by value lets them run where the
+    package is not installed; clusters that install it (for example with
+    ``--py-files``) do not need this.
+    """
+    from pyspark import cloudpickle
+
+    import pitchside
+
+    cloudpickle.register_pickle_by_value(pitchside)

@@ -4,6 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchside.session import ship_code_with_tasks
+
+ship_code_with_tasks()
+
 
 @pytest.fixture(scope="session")
 def spark():
