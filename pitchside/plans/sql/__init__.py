@@ -6,17 +6,21 @@ Each file reads the feed tables as views named after them (``match_feed``,
 
 from importlib import resources
 
+# Shared building blocks, spliced into queries where ``{name}`` appears.
+BLOCKS = ("cleaned_sides", "current_matches")
+
 
 def load(name: str) -> str:
     """Text of ``<name>.sql`` in this package, with ``{cleaned_sides}`` filled in."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    if "{cleaned_sides}" in text:
-        text = text.replace("{cleaned_sides}", load("cleaned_sides"))
+    for block in BLOCKS:
+        if "{" + block + "}" in text:
+            text = text.replace("{" + block + "}", load(block))
     return text
 
 
 def available() -> list[str]:
     return sorted(
         p.name[:-4] for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql") and p.name != "cleaned_sides.sql"
+        if p.name.endswith(".sql") and p.name[:-4] not in BLOCKS
     )
