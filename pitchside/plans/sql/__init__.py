@@ -7,7 +7,7 @@ Each file reads the feed tables as views named after them (``match_feed``,
 from importlib import resources
 
 # Shared building blocks, spliced into queries where ``{name}`` appears.
-BLOCKS = ("cleaned_sides", "current_matches")
+BLOCKS = ("cleaned_sides", "stat_sides", "current_matches", "feed_reasons")
 
 
 def load(name: str) -> str:
