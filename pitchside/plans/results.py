@@ -3,9 +3,9 @@
 Inputs are ``team_match_results`` (two rows per match) or ``home_results``
 (one row per match). Groupings use league and season_start_year, where a null
 is its own group. Windows are partitioned at most by league season (and team),
-which real competitions bound; the two team-wide computations split their
-windows by time bucket (``rest_days``) or rely on Spark's map-side window group
-limit (``biggest_wins_top10``).
+which real competitions bound. Computations over a whole team or league split
+their windows: by time bucket with a carry table (``rest_days``), or by hash
+bucket with a second round over the few survivors (``biggest_wins_top10``).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -230,17 +230,25 @@ def clean_sheets(results: DataFrame) -> DataFrame:
     )
 
 
-def biggest_wins_top10(home: DataFrame) -> DataFrame:
-    """The ten most one-sided matches of every league, ties at the cut included.
+def biggest_wins_top10(home: DataFrame, top: int = 10, salt_buckets: int = 64) -> DataFrame:
+    """The ``top`` most one-sided matches of every league, ties at the cut included.
 
-    The rank filter lets Spark insert a window group limit before the shuffle,
-    so each map task forwards at most the top rows per league.
+    A league may hold a large share of all matches, so ranking is done in two
+    rounds: first within (league, hash bucket of the match id), keeping rank <=
+    ``top`` (a match's rank within its bucket never exceeds its rank in the
+    league, so no candidate is lost), then within each league over those few
+    candidates per bucket.
     """
     margin = F.abs(F.col("goals_home") - F.col("goals_away"))
-    rows = home.select("*", margin.alias("margin"), (F.col("goals_home") + F.col("goals_away")).alias("total"))
-    order = Window.partitionBy("league").orderBy(F.desc("margin"), F.desc("total"), F.col("kickoff").asc_nulls_last())
-    ranked = rows.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= 10)
-    return ranked.select(
+    rows = home.select(
+        "*", margin.alias("margin"), (F.col("goals_home") + F.col("goals_away")).alias("total"),
+        F.pmod(F.xxhash64("match_id"), F.lit(salt_buckets)).alias("_bucket"),
+    )
+    order = [F.desc("margin"), F.desc("total"), F.col("kickoff").asc_nulls_last()]
+    local = rows.withColumn("_local", F.rank().over(Window.partitionBy("league", "_bucket").orderBy(*order)))
+    candidates = local.where(F.col("_local") <= top)
+    ranked = candidates.withColumn("rank", F.rank().over(Window.partitionBy("league").orderBy(*order)))
+    return ranked.where(F.col("rank") <= top).select(
         "league", "rank", "match_id", "season_start_year", "kickoff", "team_home", "team_away",
         "goals_home", "goals_away", "margin",
     )
