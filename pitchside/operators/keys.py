@@ -7,7 +7,8 @@ whatever the file or partition layout.
 
 Copies are counted with an aggregate rather than a window: partial counts are
 combined on the map side, so even a group of copies holding a large share of
-all rows is shuffled as one row per input partition.
+all rows is shuffled as one row per input partition. Re-creating the copies
+of such a group is split over many tasks (``expand_copies``).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +45,30 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def expand_copies(df: DataFrame) -> DataFrame:
-    """Re-create each counted row ``_copies`` times with its copy number in ``_copy``."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(COPIES) - 1)))
+# A group of identical rows larger than this is re-created by several tasks.
+HOT_COPIES = 100_000
+
+
+def expand_copies(df: DataFrame, chunk: int = HOT_COPIES) -> DataFrame:
+    """Re-create each counted row ``_copies`` times with its copy number in ``_copy``.
+
+    Groups of at most ``chunk`` copies expand where they are. Larger groups are
+    cut into chunks of copy numbers; the chunks are spread over the session's
+    shuffle partitions (a fixed count, so adaptive execution does not merge
+    them back) and expanded there, so no single task writes a huge group.
+    ``df`` must carry ``_content_hash``.
+    """
+    zero = F.lit(0).cast("bigint")
+    small = df.where(F.col(COPIES) <= chunk).withColumn("_copy", F.explode(F.sequence(zero, F.col(COPIES) - 1)))
+    starts = df.where(F.col(COPIES) > chunk).withColumn(
+        "_start", F.explode(F.sequence(zero, F.col(COPIES) - 1, F.lit(chunk).cast("bigint")))
+    )
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = starts.repartition(partitions, CONTENT_HASH, "_start")
+    large = spread.withColumn(
+        "_copy", F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + chunk, F.col(COPIES)) - 1))
+    ).drop("_start")
+    return small.unionByName(large)
 
 
 def match_id(hash_col: Column, copy_col: Column) -> Column:

@@ -36,14 +36,16 @@ def _check_columns(df: DataFrame, needed: list[str]) -> None:
         raise ValueError(f"feed lacks match columns: {', '.join(missing)}")
 
 
-def prepare_matches(feed: DataFrame, *, distinct_rows: bool = False, with_own_kickoff: bool = False) -> DataFrame:
+def prepare_matches(feed: DataFrame, *, distinct_rows: bool = False, with_own_kickoff: bool = False,
+                    hot_copies: int = keys.HOT_COPIES) -> DataFrame:
     """Cleaned matches: one row per feed row with season and matchday, repeats kept.
 
     Columns beyond the twelve match columns (such as ``source_file`` and
     ``received_at``) pass through after the cleaned ones. Set
     ``distinct_rows=True`` when no two input rows can be identical, which skips
     the copy count. ``with_own_kickoff=True`` appends ``own_kickoff``, the
-    kickoff the row's own date and time give before imputation.
+    kickoff the row's own date and time give before imputation. Groups of
+    more than ``hot_copies`` identical rows are re-created by several tasks.
     """
     _check_columns(feed, MATCH_COLUMNS)
     extra = [c for c in feed.columns if c not in MATCH_COLUMNS]
@@ -91,7 +93,7 @@ def prepare_matches(feed: DataFrame, *, distinct_rows: bool = False, with_own_ki
     if distinct_rows:
         numbered = cleaned.withColumn("_copy", F.lit(0))
     else:
-        numbered = keys.expand_copies(cleaned)
+        numbered = keys.expand_copies(cleaned, hot_copies)
     return numbered.select(
         *[
             keys.match_id(F.col(keys.CONTENT_HASH), F.col("_copy")).alias("id") if c == "id" else F.col(c)

@@ -104,3 +104,11 @@ def test_matchday_fill_uses_earliest(spark):
     out = {r.team_home: r for r in impute_kickoff(feed_frame(spark, rows)).collect()}
     assert out["E"].kickoff_filled == datetime(2000, 8, 4, 18, 0) and out["E"].imputed
     assert not out["A"].imputed and F is not None
+
+
+def test_hot_copy_groups_expand_in_chunks(spark):
+    rows = EDGE_ROWS * 7  # every row delivered seven times
+    normal = prepare_matches(feed_frame(spark, rows)).select("id", "team_home")
+    chunked = prepare_matches(feed_frame(spark, rows), hot_copies=3).select("id", "team_home")
+    a, b = sorted(map(tuple, normal.collect())), sorted(map(tuple, chunked.collect()))
+    assert a == b and len(a) == 8 * 7 and len({i for i, _ in a}) == len(a)
