@@ -307,3 +307,19 @@ def test_results_are_two_per_match(spark, folder, result_rows):
     for r in result_rows:
         per_match[r["match_id"]].append(r)
     assert all(len(v) == 2 and {x["side"] for x in v} == {"home", "away"} for v in per_match.values())
+
+
+def test_team_name_variants(spark, folder):
+    import unicodedata
+
+    feed = jobs._feed(spark, folder).select("team_home", "team_away").collect()
+    groups = defaultdict(lambda: [set(), 0])
+    for r in feed:
+        for t in (r.team_home, r.team_away):
+            if t is not None:
+                key = re.sub(r"\s+", " ", unicodedata.normalize("NFKC", t).lower().strip())
+                groups[key][0].add(t)
+                groups[key][1] += 1
+    expected = {k: (sorted(v[0]), v[1]) for k, v in groups.items() if len(v[0]) >= 2}
+    got = {r.normal_name: (r.variants, r.occurrences) for r in jobs.team_name_variants_job(spark, folder).collect()}
+    assert got == expected
