@@ -120,7 +120,13 @@ def stream_quarantine(spark: SparkSession, folder: str, paths: StreamPaths) -> D
 
 
 def stream_arrival_counts(spark: SparkSession, folder: str, paths: StreamPaths, late_days: int = 7) -> DataFrame:
-    """Rows, late rows and distinct files per UTC arrival day, as state updated with every batch."""
+    """Rows, late rows and distinct files per UTC arrival day, updated as rows arrive.
+
+    Counts per (arrival day, file) are streaming state emitted in update mode;
+    each batch replaces those (day, file) rows in a table partitioned by day,
+    rewriting only the days it touched. Replaying a batch writes the same
+    counts again, so nothing is counted twice.
+    """
     feed = read_table_stream(spark, folder, "match_feed")
     lag = F.unix_micros("received_at") - F.unix_micros(kickoff(F.col("date"), F.col("time")))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
@@ -128,12 +134,18 @@ def stream_arrival_counts(spark: SparkSession, folder: str, paths: StreamPaths,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(lag > F.lit(late_days * 86_400_000_000), F.lit(False))).alias("late"),
     )
+    table_path = paths.sink("per_file")
+    parts = ["_day"]
 
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(paths.sink("per_file"))
-
-    _run(per_file.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
-    return spark.read.parquet(paths.sink("per_file")).groupBy("arrival_date").agg(
+        changed = batch.withColumn("_day", F.col("arrival_date").cast("string"))
+        stored = _read_or_empty(spark, table_path, changed)
+        touched = _touched(stored, changed, parts).select(*changed.columns)
+        keep = touched.join(changed.select("arrival_date", "source_file"), ["arrival_date", "source_file"], "left_anti")
+        _overwrite_partitions(keep.unionByName(changed).checkpoint(), table_path, parts)
+
+    _run(per_file.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
+    return spark.read.parquet(table_path).groupBy("arrival_date").agg(
         F.sum("rows").alias("rows"), F.sum("late").alias("late"), F.count(F.lit(1)).alias("files")
     )
 
@@ -167,22 +179,69 @@ def _latest_state(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*NATURAL_KEY).agg(F.max(ranked).alias("_latest"))
 
 
+PARTS = ["_league", "_year"]
+
+
+def _with_parts(df: DataFrame) -> DataFrame:
+    """Add the partition columns (league and season start year) derived from the season text."""
+    tokens = F.split(F.col("season"), "-")
+    return df.withColumn("_league", F.get(tokens, 0)).withColumn("_year", F.get(tokens, 1).try_cast("int"))
+
+
+def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return like.limit(0)
+
+
+def _touched(stored: DataFrame, changed: DataFrame, parts=PARTS) -> DataFrame:
+    """Rows of ``stored`` in the partitions that ``changed`` touches."""
+    keys = changed.select(*parts).distinct()
+    cond = [stored[c].eqNullSafe(keys[c]) for c in parts]
+    return stored.join(keys, cond, "left_semi")
+
+
+def _overwrite_partitions(df: DataFrame, path: str, parts=PARTS) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
 def stream_league_standings(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
-    """League tables kept current as records stream in; a newer version of a match replaces the older one."""
+    """League tables kept current as records stream in; a newer version of a match replaces the older one.
+
+    The latest version per natural key is streaming state emitted in update
+    mode, so a batch carries only the keys whose latest version changed. The
+    stored latest records and the standings are partitioned by league and
+    season start year; each batch merges the changed keys into the partitions
+    they touch (a per-key maximum, so a replayed batch gives the same result),
+    recomputes the standings of those league seasons only, and overwrites just
+    those partitions.
+    """
     feed = read_table_stream(spark, folder, "match_feed")
+    latest_path, standings_path = paths.sink("latest"), paths.sink()
 
     def write(batch: DataFrame, batch_id: int):
-        latest = batch.select(*NATURAL_KEY, "_latest.*").select(*FEED_COLUMNS)
-        current = mplans.prepare_matches(latest, distinct_rows=True)
-        league_standings(cur.team_match_results(current)).write.mode("overwrite").parquet(
-            f"{paths.sink()}/batch={batch_id}"
+        changed = _with_parts(batch.select(*NATURAL_KEY, "_latest.*").select(*FEED_COLUMNS)).where(
+            F.col("season").isNotNull() & F.col("competition_day").isNotNull()
         )
-        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(paths.sink("_latest_batch"))
-
-    _run(_latest_state(feed).writeStream.outputMode("complete").foreachBatch(write)
+        stored = _read_or_empty(spark, latest_path, changed)
+        candidates = _touched(stored, changed).select(*changed.columns).unionByName(changed)
+        ranked = F.struct("received_at", "source_file", *NON_KEY_COLUMNS)
+        merged = (
+            candidates.groupBy(*NATURAL_KEY).agg(F.max(ranked).alias("_w"))
+            .select(*NATURAL_KEY, "_w.*").select(*FEED_COLUMNS)
+        )
+        merged = _with_parts(merged).checkpoint()
+        _overwrite_partitions(merged, latest_path)
+        current = mplans.prepare_matches(merged.select(*FEED_COLUMNS), distinct_rows=True)
+        table = league_standings(cur.team_match_results(current))
+        _overwrite_partitions(table.withColumn("_league", F.col("league")).withColumn("_year", F.col("season_start_year")),
+                              standings_path)
+
+    _run(_latest_state(feed).writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", paths.checkpoint()))
-    last = spark.read.parquet(paths.sink("_latest_batch")).first()["batch"]
-    return spark.read.parquet(f"{paths.sink()}/batch={last}")
+    return spark.read.parquet(standings_path).drop(*PARTS)
 
 
 def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
@@ -235,7 +294,11 @@ def stream_apply_updates(spark: SparkSession, folder: str, paths: StreamPaths) -
 
     Both streams feed one candidate stream whose per-key maximum is state, so
     the winner depends only on received_at and update_id, never on arrival
-    order. Corrections with an unknown op are set aside in their own table.
+    order. In update mode a batch carries only keys whose winner changed; the
+    merged table is partitioned by league and season start year, and each
+    batch rewrites only the partitions those keys touch. A key whose winner is
+    a delete is kept as a tombstone and left out when the table is read.
+    Corrections with an unknown op are set aside in their own table.
     """
     feed = read_table_stream(spark, folder, "match_feed")
     updates = read_table_stream(spark, folder, "match_updates")
@@ -248,20 +311,28 @@ def stream_apply_updates(spark: SparkSession, folder: str, paths: StreamPaths) -
         F.col("received_at"), F.lit(1).alias("_is_update"), F.col("update_id"),
         F.lit(None).cast("string").alias("_source"), counted_op().alias("op"), *[F.col(c) for c in NON_KEY_COLUMNS],
     ).alias("_c"))
-    merged = feed_side.unionByName(update_side).groupBy(*NATURAL_KEY).agg(F.max("_c").alias("_w"))
+    merged_state = feed_side.unionByName(update_side).groupBy(*NATURAL_KEY).agg(F.max("_c").alias("_w"))
+    table_path = paths.sink()
+    out_cols = MATCH_COLUMNS + ["changed_at", "origin"]
 
     def write(batch: DataFrame, batch_id: int):
-        winners = batch.where(F.col("_w.op") == "upsert").select(
+        changed = _with_parts(batch.select(
             *[F.col(c) if c in NATURAL_KEY else F.col(f"_w.{c}").alias(c) for c in MATCH_COLUMNS],
             F.col("_w.received_at").alias("changed_at"),
             F.when(F.col("_w._is_update") == 1, "update").otherwise("feed").alias("origin"),
+            (F.col("_w.op") == "delete").alias("_deleted"),
+        ))
+        stored = _read_or_empty(spark, table_path, changed)
+        touched = _touched(stored, changed).select(*changed.columns)
+        keep = touched.join(
+            changed.select(*NATURAL_KEY), [touched[c].eqNullSafe(changed[c]) for c in NATURAL_KEY], "left_anti"
         )
-        winners.write.mode("overwrite").parquet(f"{paths.sink()}/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(paths.sink("_latest_batch"))
+        # a deleted key stays as a tombstone row, so a touched partition is never left empty
+        rewritten = keep.unionByName(changed).checkpoint()
+        _overwrite_partitions(rewritten, table_path)
 
-    _run(merged.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
+    _run(merged_state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
     rejected = updates.where(counted_op().isNull())
     _run(rejected.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint("rejected"))
          .option("path", paths.sink("rejected_updates")))
-    last = spark.read.parquet(paths.sink("_latest_batch")).first()["batch"]
-    return spark.read.parquet(f"{paths.sink()}/batch={last}")
+    return spark.read.parquet(table_path).where(~F.col("_deleted")).select(*out_cols)
