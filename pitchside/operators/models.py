@@ -33,7 +33,8 @@ def _fit_poisson(pdf: pd.DataFrame) -> pd.DataFrame:
 
     scored = np.bincount(h, pdf["goals_home"], n) + np.bincount(a, pdf["goals_away"], n)
     conceded = np.bincount(h, pdf["goals_away"], n) + np.bincount(a, pdf["goals_home"], n)
-    if n < 2 or (scored <= 0).any() or (conceded <= 0).any() or pdf["goals_home"].sum() == 0:
+    no_goals_on_a_side = pdf["goals_home"].sum() == 0 or pdf["goals_away"].sum() == 0
+    if n < 2 or (scored <= 0).any() or (conceded <= 0).any() or no_goals_on_a_side:
         return empty
 
     # sum-to-zero contrasts: attack = C @ alpha, defence = C @ delta, with C of shape (n, n-1)
