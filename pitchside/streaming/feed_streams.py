@@ -68,15 +68,6 @@ def _batch_writer(sink: str, build):
     return write
 
 
-def _read_batches(spark: SparkSession, sink: str, schema_like: DataFrame | None = None) -> DataFrame:
-    try:
-        return spark.read.parquet(sink).drop("batch")
-    except Exception:
-        if schema_like is None:
-            raise
-        return schema_like.limit(0)
-
-
 def _with_batch_ids(prepared: DataFrame, batch_id: int) -> DataFrame:
     """Make ids unique across batches: identical rows arriving in different batches differ by batch."""
     return prepared.withColumn("id", F.concat(F.col("id"), F.lit(f"-b{batch_id}")))
