@@ -86,3 +86,25 @@ def test_file_validation_counts(spark):
     r = feed_csv.feed_file_validation(lines).first()
     assert r.missing_columns == [] and r.extra_columns == ["attendance"]
     assert (r.data_lines, r.blank_lines, r.repeated_headers, r.malformed_lines) == (1, 1, 1, 2)
+
+
+def test_text_files_round_trip(spark, data_dir, scratch):
+    from collections import defaultdict
+
+    lines = tables.feed_lines(spark, os.path.join(data_dir, "sf0.001"))
+    files = defaultdict(list)
+    for r in lines.collect():
+        files[r.file_name].append((r.line_no, r.line))
+    paths = []
+    for i, (name, rows) in enumerate(sorted(files.items())):
+        path = os.path.join(scratch, f"feed_{i}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+        paths.append((name, path))
+    read = feed_csv.lines_from_text_files(spark, [p for _, p in paths])
+    by_path = {f"file://{p}": n for n, p in paths}
+    got = sorted(
+        (tuple(r)[:-2] + (by_path[r.file_name], r.line_no) for r in feed_csv.read_matches_csv(read).collect()), key=repr
+    )
+    expected = sorted((tuple(r) for r in feed_csv.read_matches_csv(lines).collect()), key=repr)
+    assert got == expected
