@@ -456,3 +456,15 @@ def incremental_feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     for g in (2, 0, 2, 3, 1):
         ingest.ingest(feed.where(group == g))
     return ingest.matches()
+
+
+def top_scorers_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.events import top_scorers
+
+    return top_scorers(_current_raw(spark, folder))
+
+
+def player_cards_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.events import player_cards
+
+    return player_cards(_current_raw(spark, folder))

@@ -265,6 +265,32 @@ def test_lineups_events_and_sample(spark, folder):
     got = {(r.league, r.bucket): r.goals for r in jobs.goal_minute_profile_job(spark, folder).collect()}
     assert got == dict(goals)
 
+    scorers, cards = defaultdict(int), defaultdict(lambda: [0, 0])
+    for r in raw:
+        if r.events is None:
+            continue
+        text = re.sub(r"'([\s}:,])", r'"\1', re.sub(r"([\s{:,])'", r'\1"', r.events)).replace("u'", '"')
+        try:
+            items = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            continue
+        if not isinstance(items, list) or not all(isinstance(o, dict) for o in items):
+            continue
+        for o in items:
+            player = o.get("player")
+            if not isinstance(player, str):
+                continue
+            key = (r.league, r.season_start_year, player)
+            if o.get("type") == "goal":
+                scorers[key] += 1
+            elif o.get("type") in ("yellow_card", "red_card"):
+                cards[key][0 if o["type"] == "yellow_card" else 1] += 1
+    got_scorers = {(r.league, r.season_start_year, r.player): r.goals for r in jobs.top_scorers_job(spark, folder).collect()}
+    assert got_scorers == dict(scorers)
+    got_cards = {(r.league, r.season_start_year, r.player): [r.yellow_cards, r.red_cards]
+                 for r in jobs.player_cards_job(spark, folder).collect()}
+    assert got_cards == dict(cards)
+
     current = jobs._current(spark, folder)
     sample = jobs.stratified_match_sample_job(spark, folder)
     assert sorted(r.id for r in sample.collect()) == sorted(r.id for r in jobs.stratified_match_sample_job(spark, folder).collect())
