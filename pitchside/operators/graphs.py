@@ -9,6 +9,8 @@ Only one scalar per iteration (a convergence measure) reaches the driver.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.session import checkpoint_dir
+
 
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Component of every node: the least node name in its connected component.
@@ -17,6 +19,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     added here). Labels propagate by taking the least label among neighbours
     until nothing changes, which takes as many rounds as the graph's diameter.
     """
+    checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -47,6 +50,7 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     materialised with a checkpoint every ``check_every`` steps, where the
     change is compared with ``tolerance``.
     """
+    checkpoint_dir(weighted_edges.sparkSession)
     w = weighted_edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     nodes = w.select(F.col("src").alias("node")).union(w.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()

@@ -1,21 +1,39 @@
 """Locations a job may write to, taken from the session."""
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), made active for ``checkpoint()``.
+
+    On a cluster it must be set to a folder shared by all executors. In local
+    mode, where driver and executors share one machine, a fresh temporary
+    folder is used when none is set.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitchside-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return sc.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's checkpoint location (``spark.checkpoint.dir``).
+    """A folder under the session's checkpoint location.
 
-    On a cluster that location must be shared by all executors; jobs write
-    intermediate and output tables there so lineage can be cut and reruns
-    survive executor loss.
+    Jobs write intermediate and output tables there so lineage can be cut and
+    reruns survive executor loss.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return "/".join([base.rstrip("/"), "pitchside", *parts])
+    return "/".join([checkpoint_dir(spark).rstrip("/"), "pitchside", *parts])
 
 
 def input_tag(folder: str) -> str:
