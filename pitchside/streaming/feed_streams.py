@@ -143,10 +143,13 @@ def stream_arrival_counts(spark: SparkSession, folder: str, paths: StreamPaths,
 
 def stream_kickoff_windows_watermarked(spark: SparkSession, folder: str, paths: StreamPaths,
                                        delay: str = "30 days") -> DataFrame:
-    """Matches per league and kickoff week; records behind a 30-day event-time watermark are dropped.
+    """Matches per league and kickoff week (Monday to Monday, UTC); records behind a 30-day watermark are dropped.
 
-    Windows are emitted once the watermark passes their end (append mode), so
-    the state holds only the weeks still open.
+    The watermark trails the latest kickoff seen by ``delay``; a record whose
+    week has fallen behind it is dropped and the week's state is released.
+    Counts are emitted in update mode, so weeks still open are visible too:
+    each batch replaces the changed (league, week) rows in a table
+    partitioned by league.
     """
     feed = read_table_stream(spark, folder, "match_feed")
     league = F.get(F.split(F.col("season"), "-"), 0)
@@ -159,9 +162,19 @@ def stream_kickoff_windows_watermarked(spark: SparkSession, folder: str, paths:
         .agg(F.count(F.lit(1)).alias("matches"))
         .select("league", F.col("week.start").alias("week_start"), F.col("week.end").alias("week_end"), "matches")
     )
-    _run(counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", paths.checkpoint())
-         .option("path", paths.sink()))
-    return spark.read.parquet(paths.sink())
+    table_path = paths.sink()
+    parts = ["_league"]
+
+    def write(batch: DataFrame, batch_id: int):
+        changed = batch.withColumn("_league", F.col("league"))
+        stored = _read_or_empty(spark, table_path, changed)
+        touched = _touched(stored, changed, parts).select(*changed.columns)
+        keys = ["league", "week_start"]
+        keep = touched.join(changed.select(*keys), [touched[c].eqNullSafe(changed[c]) for c in keys], "left_anti")
+        _overwrite_partitions(keep.unionByName(changed).checkpoint(), table_path, parts)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
+    return spark.read.parquet(table_path).drop(*parts)
 
 
 def _latest_state(feed: DataFrame) -> DataFrame:

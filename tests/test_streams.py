@@ -59,3 +59,34 @@ def test_streams_equal_batch_after_restarts(spark, data_dir, scratch):
     feed = jobs._feed(spark, src)
     per_day = feed.groupBy(F.to_date(F.convert_timezone(F.lit("UTC"), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))).alias("d")).count()
     assert runs["stream_arrival_counts"].agg(F.sum("rows")).first()[0] == feed.count() and per_day.count() == runs["stream_arrival_counts"].count()
+
+
+def test_watermark_drops_records_behind_it(spark, scratch):
+    import pyarrow as pa
+
+    from pitchside.schema import FEED_COLUMNS
+
+    folder = os.path.join(scratch, "wm")
+    os.makedirs(folder)
+
+    def land(name, rows):
+        # made-up records: only season, date and time matter here
+        cols = {c: [None] * len(rows) for c in FEED_COLUMNS}
+        cols["season"] = ["liga-2016-2017"] * len(rows)
+        cols["date"] = [d for d, _ in rows]
+        cols["time"] = [t for _, t in rows]
+        cols["source_file"] = [name] * len(rows)
+        table = pa.table({c: pa.array(v, pa.string()) for c, v in cols.items() if c != "received_at"})
+        table = table.append_column("received_at", pa.array([None] * len(rows), pa.timestamp("us")))
+        import pyarrow.parquet as pq
+
+        pq.write_table(table, os.path.join(folder, name))
+
+    paths = StreamPaths(os.path.join(scratch, "wm_stream"))
+    land("match_feed.parquet", [("05.09.2016", "15:30"), ("12.11.2016", "15:30")])
+    feed_streams.stream_kickoff_windows_watermarked(spark, folder, paths)
+    # behind the watermark (12.11 - 30 days): dropped; within it: counted
+    land("match_feed-1.parquet", [("01.08.2016", "15:30"), ("20.10.2016", "15:30"), ("13.11.2016", "18:00")])
+    out = feed_streams.stream_kickoff_windows_watermarked(spark, folder, paths)
+    weeks = {r.week_start.date().isoformat(): r.matches for r in out.collect()}
+    assert weeks == {"2016-09-05": 1, "2016-10-17": 1, "2016-11-07": 2}
