@@ -18,6 +18,15 @@ def _feed(spark, folder):
     return tables.match_feed(spark, folder)
 
 
+def _store(spark, df, name, folder):
+    """Overwrite table ``name`` (for this input folder) in the shared folder and return it as stored."""
+    from pitchside.session import input_tag, shared_dir
+
+    path = shared_dir(spark, "tables", name, input_tag(folder))
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _current(spark, folder, **kw):
     return matches.prepare_matches(records.latest_match_records(_feed(spark, folder)), distinct_rows=True, **kw)
 
@@ -25,7 +34,8 @@ def _current(spark, folder, **kw):
 # --- cleaning -------------------------------------------------------------------------------
 
 def prepare_matches_job(spark: SparkSession, folder: str) -> DataFrame:
-    return matches.prepare_matches(_feed(spark, folder))
+    """Clean the feed and write the cleaned matches table (overwritten on rerun)."""
+    return _store(spark, matches.prepare_matches(_feed(spark, folder)), "matches", folder)
 
 
 def team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +108,14 @@ def latest_match_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_match_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge corrections into current records; write the merged table and the set-aside corrections.
+
+    Both tables are overwritten, so rerunning the same corrections changes nothing.
+    """
+    updates = tables.match_updates(spark, folder)
+    _store(spark, records.rejected_updates(updates), "rejected_updates", folder)
     latest = records.latest_match_records(_feed(spark, folder))
-    return records.apply_match_updates(latest, tables.match_updates(spark, folder))
+    return _store(spark, records.apply_match_updates(latest, updates), "merged_matches", folder)
 
 
 def dedupe_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +253,10 @@ def enriched_team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- quality --------------------------------------------------------------------------------
 
 def quarantine_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_feed_rows(_feed(spark, folder))
+    """Write the quarantine (rows with reasons) and the rows passed on to cleaning; return the quarantine."""
+    feed = _feed(spark, folder)
+    _store(spark, quality.fit_for_cleaning(feed), "to_clean", folder)
+    return _store(spark, quality.quarantine_feed_rows(feed), "quarantine", folder)
 
 
 def feed_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.plans.matches import prepare_matches, team_stats
-from pitchside.sources.feed_csv import read_matches_csv
+from pitchside.sources.feed_csv import malformed_lines, read_matches_csv
 
 
 def process_feed(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -13,7 +13,9 @@ def process_feed(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict
     statistics are built from the written matches table, so every match_id is
     the id of a stored match. Both tables are overwritten, so a rerun replaces
     them without duplicates. Returns the bundle of derived tables by name.
+    Malformed lines are written to ``malformed_lines`` with file and line number.
     """
+    malformed_lines(lines).write.mode("overwrite").parquet(f"{output_dir}/malformed_lines")
     matches = prepare_matches(read_matches_csv(lines))
     matches.write.mode("overwrite").parquet(f"{output_dir}/matches")
     stored = spark.read.parquet(f"{output_dir}/matches")
