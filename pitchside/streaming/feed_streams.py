@@ -252,8 +252,9 @@ def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths)
     """The cleaned matches table, current with every batch.
 
     Rows are cleaned once and appended with their own kickoff; the earliest
-    kickoff of every matchday is streaming state kept in a small table. The
-    table joins the two when read, so a row imputed earlier shows the earliest
+    kickoff of every matchday is streaming state, emitted in update mode and
+    merged into a small table partitioned by league. The table joins the two
+    when read, so a row imputed earlier shows the earliest
     date of its matchday over all rows seen so far without rewriting rows.
     """
     feed = read_table_stream(spark, folder, "match_feed")
@@ -271,11 +272,18 @@ def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths)
         .select("season", "competition_day", kickoff(F.col("date"), F.col("time")).alias("k"))
         .groupBy("season", "competition_day").agg(F.min("k").alias("competition_date"))
     )
+    dates_path = paths.sink("matchday_dates")
 
     def write_dates(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(paths.sink("matchday_dates"))
-
-    _run(dates.writeStream.outputMode("complete").foreachBatch(write_dates)
+        # changed matchdays replace their stored rows; only the leagues they touch are rewritten
+        changed = _with_parts(batch).drop("_year")
+        stored = _read_or_empty(spark, dates_path, changed)
+        touched = _touched(stored, changed, ["_league"]).select(*changed.columns)
+        keys = ["season", "competition_day"]
+        keep = touched.join(changed.select(*keys), keys, "left_anti")
+        _overwrite_partitions(keep.unionByName(changed).checkpoint(), dates_path, ["_league"])
+
+    _run(dates.writeStream.outputMode("update").foreachBatch(write_dates)
          .option("checkpointLocation", paths.checkpoint("matchday_dates")))
     return read_prepared_matches(spark, paths)
 
@@ -283,7 +291,7 @@ def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths)
 def read_prepared_matches(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current view of the streamed matches table: appended rows joined with matchday dates."""
     stored = spark.read.parquet(paths.sink("rows")).drop("batch")
-    dates = spark.read.parquet(paths.sink("matchday_dates")).withColumnRenamed("season", "_season")
+    dates = spark.read.parquet(paths.sink("matchday_dates")).drop("_league").withColumnRenamed("season", "_season")
     joined = stored.join(dates, ["_season", "competition_day"], "left")
     extra = [c for c in stored.columns if c not in mplans.MATCHES_COLUMNS and c not in ("_season", "own_kickoff")]
     return joined.select(
