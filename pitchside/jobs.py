@@ -39,54 +39,67 @@ def prepare_matches_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per side of every match with home statistics, thirteen text columns."""
     return matches.team_stats(matches.prepare_matches(_feed(spark, folder)))
 
 
 def match_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The general-info view of the cleaned matches (all three views are the cleaned table)."""
     return matches.match_views(matches.prepare_matches(_feed(spark, folder)))["general_info"]
 
 
 def cast_goals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Both scores as integers next to their raw text; unreadable scores are null."""
     return cleaning.cast_goals(_feed(spark, folder))
 
 
 def parse_kickoff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw date and time with the kickoff timestamp they give (UTC wall clock)."""
     return cleaning.parse_kickoff(_feed(spark, folder))
 
 
 def wrap_json_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw players and events, each wrapped undecoded in a one-field JSON object."""
     return cleaning.wrap_json_columns(_feed(spark, folder))
 
 
 def split_season_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Season text split by position into league, start year and end year."""
     return cleaning.split_season(_feed(spark, folder))
 
 
 def repair_json_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away payloads next to their quote-repaired texts."""
     return cleaning.repair_json_columns(_feed(spark, folder))
 
 
 def validate_json_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired payloads and their validated form: the text itself or '{}'."""
     return cleaning.validate_json_columns(_feed(spark, folder))
 
 
 def parse_stat_maps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw payloads and their decoded string maps (empty when missing or rejected)."""
     return cleaning.parse_stat_maps(_feed(spark, folder))
 
 
 def matchday_dates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest readable kickoff and row count per exact (season, matchday) pair."""
     return cleaning.matchday_dates(_feed(spark, folder))
 
 
 def impute_kickoff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kickoff of rows with season and matchday, missing ones filled from their matchday."""
     return cleaning.impute_kickoff(_feed(spark, folder))
 
 
 def assign_match_id_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All input columns plus ``id``."""
     return keys.assign_match_id(_feed(spark, folder))
 
 
 def filter_home_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned matches whose home statistics map has at least one key; only these feed team statistics."""
     from pyspark.sql import functions as F
 
     m = matches.prepare_matches(_feed(spark, folder))
@@ -94,16 +107,19 @@ def filter_home_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_sides_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away rows of every match whose home map has a key."""
     return matches.unpivot_sides(matches.prepare_matches(_feed(spark, folder)))
 
 
 def widen_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics map to thirteen text columns; payload 'match_id'/'team' keys override the real ones."""
     return matches.widen_stats(matches.unpivot_sides(matches.prepare_matches(_feed(spark, folder))))
 
 
 # --- current records ------------------------------------------------------------------------
 
 def latest_match_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recently received version of every match, unchanged."""
     return records.latest_match_records(_feed(spark, folder))
 
 
@@ -119,10 +135,12 @@ def apply_match_updates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct feed row (nulls equal, exact text) with its number of ``copies``."""
     return records.dedupe_feed_rows(_feed(spark, folder))
 
 
 def team_match_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two rows per current match, one from each team's point of view."""
     return cur.team_match_results(_current(spark, folder))
 
 
@@ -137,82 +155,102 @@ def _home(spark, folder):
 
 
 def league_standings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's league table line and position per league season (ties share, then skip)."""
     return results.league_standings(_results(spark, folder))
 
 
 def standings_by_matchday_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative record and position of each team after every numbered matchday it played."""
     return results.standings_by_matchday(_results(spark, folder))
 
 
 def home_away_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, points and goals of each team at home and away per league season."""
     return results.home_away_split(_results(spark, folder))
 
 
 def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Meetings of every unordered pair of distinct teams over all leagues and seasons."""
     return results.head_to_head(_home(spark, folder))
 
 
 def home_advantage_by_league_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of home wins, draws and away wins and mean goals per side, per league season."""
     return results.home_advantage_by_league(_home(spark, folder))
 
 
 def scoreline_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each final score occurs per league, with its share of the league's matches."""
     return results.scoreline_frequency(_home(spark, folder))
 
 
 def season_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, goals, teams, matches with statistics and kickoff span per league season."""
     return results.season_summary(_current(spark, folder))
 
 
 def team_form_last5_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Letters and points of each team's previous five matches in the same league season."""
     return results.team_form_last5(_results(spark, folder))
 
 
 def unbeaten_streaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest unbeaten and winning runs, and the unbeaten run at the end, per team and league season."""
     return results.unbeaten_streaks(_results(spark, folder))
 
 
 def clean_sheets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches without conceding and without scoring per team and league season."""
     return results.clean_sheets(_results(spark, folder))
 
 
 def biggest_wins_top10_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``top`` most one-sided matches of every league, ties at the cut included."""
     return results.biggest_wins_top10(_home(spark, folder))
 
 
 def rest_days_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each team's previous match in any competition."""
     return results.rest_days(_results(spark, folder))
 
 
 def points_per_game_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per game per team, league and season, with the change from the previous season."""
     return results.points_per_game_trend(results.league_standings(_results(spark, folder)))
 
 
 def tier_movement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's division tier per season against its tier the season before."""
     return results.tier_movement(_results(spark, folder), tables.leagues(spark, folder))
 
 
 def league_country_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current matches per country and tier of their league (matches of unlisted leagues left out)."""
     return results.league_country_summary(_current(spark, folder), tables.leagues(spark, folder))
 
 
 def unknown_league_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """League codes of current matches that the league list lacks."""
     return results.unknown_league_codes(_current(spark, folder), tables.leagues(spark, folder))
 
 
 def kickoff_hour_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches per league, weekday and kickoff hour (UTC)."""
     return results.kickoff_hour_profile(_current(spark, folder))
 
 
 def matchday_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, kickoff span and imputed/unknown kickoffs of every matchday of every league season."""
     return results.matchday_calendar(_current(spark, folder, with_own_kickoff=True))
 
 
 def round_robin_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams, matches, and missing or repeated home-away pairings per league season."""
     return results.round_robin_check(_current(spark, folder))
 
 
 def team_directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team seen in each league with match count, season span and kickoff span."""
     return results.team_directory(_current(spark, folder))
 
 
@@ -223,30 +261,37 @@ def _sides(spark, folder):
 
 
 def team_season_stat_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of each team's statistics per league season."""
     return statistics.team_season_stat_totals(_sides(spark, folder))
 
 
 def possession_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, lowest and highest ball control per team and league season."""
     return statistics.possession_profile(_sides(spark, folder))
 
 
 def shot_conversion_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per shot and share of shots on target per team and league season."""
     return statistics.shot_conversion(_sides(spark, folder))
 
 
 def discipline_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fouls and cards per team and league season, with cards per match."""
     return statistics.discipline_table(_sides(spark, folder))
 
 
 def stats_by_result_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Average statistics of winning, drawing and losing sides per league."""
     return statistics.stats_by_result(_sides(spark, folder))
 
 
 def stat_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of goals with shots on goal and with corners per league."""
     return statistics.stat_correlations(_sides(spark, folder))
 
 
 def enriched_team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Team statistics rows of current matches with league, season, kickoff, side, score and result."""
     return statistics.enriched_team_stats(_current(spark, folder))
 
 
@@ -260,64 +305,78 @@ def quarantine_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows and rows per problem reason for every season text."""
     return quality.feed_quality_report(_feed(spark, folder))
 
 
 def feed_file_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, repeats, distinct matches, problem rows and arrival span per delivered file."""
     return quality.feed_file_summary(_feed(spark, folder))
 
 
 def season_format_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Season texts that break the league-startYear-endYear form, with the problem and row count."""
     return quality.season_format_anomalies(_feed(spark, folder))
 
 
 def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How late records arrive after kickoff per league season; records over ``late_days`` are late."""
     return quality.late_arrival_report(_feed(spark, folder))
 
 
 def arrival_lag_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival lag in hours per league."""
     return quality.arrival_lag_quantiles(_feed(spark, folder))
 
 
 def payload_rejection_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads per side that are missing, rejected, accepted empty or accepted with values."""
     return quality.payload_rejection_summary(_feed(spark, folder))
 
 
 def payload_key_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistic names per side with how often they appear, are null, and their distinct values."""
     return quality.payload_key_inventory(_feed(spark, folder))
 
 
 def team_name_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal name forms written in two or more raw ways, with the variants and occurrences."""
     return quality.team_name_variants(_feed(spark, folder))
 
 
 def heavy_hitter_teams_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Team names making up at least ``share`` of all team-name occurrences, with their counts."""
     return quality.heavy_hitter_teams(_feed(spark, folder))
 
 
 def approx_distinct_teams_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact matches and a HyperLogLog++ estimate of distinct team names per league."""
     return quality.approx_distinct_teams(_current(spark, folder))
 
 
 def similar_team_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of different team names in one league within two edits (Levenshtein over code points)."""
     return quality.similar_team_names(_current(spark, folder))
 
 
 # --- feed files -----------------------------------------------------------------------------
 
 def read_matches_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All-string match records of the data lines, bound by each file's header."""
     from pitchside.sources.feed_csv import read_matches_csv
 
     return read_matches_csv(tables.feed_lines(spark, folder))
 
 
 def feed_file_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: header, missing and extra columns, and counts of each kind of later line."""
     from pitchside.sources.feed_csv import feed_file_validation
 
     return feed_file_validation(tables.feed_lines(spark, folder))
 
 
 def process_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch feed job on the feed lines and return its team statistics table."""
     from pitchside.plans.batch import process_feed
     from pitchside.session import input_tag, shared_dir
 
@@ -368,6 +427,7 @@ def _played(spark, folder):
 
 
 def team_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the who-played-whom graph of current matches, named by their least team."""
     from pyspark.sql import functions as F
 
     from pitchside.operators.graphs import connected_components
@@ -383,6 +443,7 @@ def team_components_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_strength_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of teams on the results graph, where losers pass weight to winners (draws half each way)."""
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -407,6 +468,7 @@ def team_strength_rank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elo_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rating, matches played and last kickoff per team."""
     from pyspark.sql import functions as F
 
     from pitchside.operators.graphs import connected_components
@@ -418,12 +480,14 @@ def elo_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def goals_poisson_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack, defence, intercept and home advantage per league season and team (null when no maximum)."""
     from pitchside.operators.models import goals_poisson_model
 
     return goals_poisson_model(_home(spark, folder))
 
 
 def match_outcome_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for matches of the last ``held_out_seasons`` seasons from a model trained on earlier ones."""
     from pitchside.plans.outcomes import match_outcome_model
 
     return match_outcome_model(_results(spark, folder))
@@ -445,18 +509,21 @@ def _current_raw(spark, folder):
 
 
 def player_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current matches each player name appears in, per league season."""
     from pitchside.plans.events import player_appearances
 
     return player_appearances(_current_raw(spark, folder))
 
 
 def goal_minute_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per league and quarter-hour of the match from the event lists of current matches."""
     from pitchside.plans.events import goal_minute_profile
 
     return goal_minute_profile(_current_raw(spark, folder))
 
 
 def stratified_match_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current match kept independently with probability ``fraction``."""
     from pitchside.plans.events import stratified_match_sample
 
     return stratified_match_sample(_current(spark, folder))
@@ -478,12 +545,14 @@ def incremental_feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_scorers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per player and league season from the event lists, ranked within the league season."""
     from pitchside.plans.events import top_scorers
 
     return top_scorers(_current_raw(spark, folder))
 
 
 def player_cards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow and red cards per player and league season from the event lists."""
     from pitchside.plans.events import player_cards
 
     return player_cards(_current_raw(spark, folder))
