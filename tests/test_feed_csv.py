@@ -7,7 +7,7 @@ from pitchside.sources import feed_csv, tables
 
 
 def split_line(line):
-    """Reference splitter: fields of a line, or None when malformed."""
+    """Plain splitter: fields of a line, or None when malformed."""
     fields, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == '"':
@@ -32,7 +32,7 @@ def split_line(line):
         i = j + 1
 
 
-def reference_records(rows):
+def plain_records(rows):
     files = {}
     for f, no, line in rows:
         files.setdefault(f, []).append((no, line[:-1] if line.endswith("\r") else line))
@@ -61,10 +61,10 @@ def test_split_fields_cases(spark):
     assert got == [split_line(s) for s in lines]
 
 
-def test_reader_matches_reference(spark, data_dir):
+def test_reader_matches_plain_reading(spark, data_dir):
     for scale in ("sf0.01", "odd"):
         lines = tables.feed_lines(spark, os.path.join(data_dir, scale))
-        expected = reference_records([tuple(r) for r in lines.collect()])
+        expected = plain_records([tuple(r) for r in lines.collect()])
         got = sorted((tuple(r) for r in feed_csv.read_matches_csv(lines).collect()), key=repr)
         assert got == expected
 
