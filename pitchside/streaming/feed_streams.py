@@ -6,10 +6,12 @@ a sink table. With ``trigger(availableNow=True)`` a run processes everything
 that has arrived and stops; running again resumes from the checkpoint, so
 stops and restarts neither lose nor repeat rows.
 
-Exactly-once output comes from Spark's own mechanisms: file sinks commit
-through their metadata log, and ``foreachBatch`` writers overwrite a folder
-named after the batch id, so a batch replayed after a failure rewrites the same
-files.
+Exactly-once output comes from Spark's own mechanisms and idempotent writes:
+file sinks commit through their metadata log; stateless ``foreachBatch``
+writers overwrite a folder named after the batch id; stateful jobs emit only
+changed keys (update mode) and replace just the partitions those keys touch
+with a per-key merge, so a batch replayed after a failure writes the same
+result again.
 """
 
 from dataclasses import dataclass
