@@ -51,11 +51,21 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     change is compared with ``tolerance``.
     """
     checkpoint_dir(weighted_edges.sparkSession)
+    spark = weighted_edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = weighted_edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    nodes = w.select(F.col("src").alias("node")).union(w.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    # nodes and shares keep a fixed hash partitioning on the node key, so each step
+    # joins them without moving them; only the aggregate by destination shuffles
+    nodes = (
+        w.select(F.col("src").alias("node")).union(w.select(F.col("dst").alias("node"))).distinct()
+        .repartition(parts, "node").checkpoint()
+    )
     n = nodes.count()
     out_weight = w.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = w.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
+    shares = (
+        w.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
+        .repartition(parts, "src").checkpoint()
+    )
     y = nodes.select("node", F.lit(1.0 / n).alias("y")).checkpoint()
 
     def step(current: DataFrame) -> DataFrame:
