@@ -20,10 +20,12 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     until nothing changes, which takes as many rounds as the graph's diameter.
     """
     checkpoint_dir(edges.sparkSession)
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    # edges and labels keep a fixed hash partitioning on the node key across rounds
+    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(parts, "src").checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
     for _ in range(max_iterations):
         offered = both.join(labels, both["src"] == labels["node"]).groupBy("dst").agg(F.min("label").alias("offer"))
         updated = labels.join(offered, labels["node"] == offered["dst"], "left").select(
