@@ -108,3 +108,32 @@ def test_text_files_round_trip(spark, data_dir, scratch):
     )
     expected = sorted((tuple(r) for r in feed_csv.read_matches_csv(lines).collect()), key=repr)
     assert got == expected
+
+
+def test_file_validation_matches_plain_reading(spark, data_dir):
+    from collections import defaultdict
+
+    for scale in ("sf0.01", "odd"):
+        lines = tables.feed_lines(spark, os.path.join(data_dir, scale))
+        files = defaultdict(list)
+        for r in lines.collect():
+            files[r.file_name].append((r.line_no, r.line[:-1] if r.line.endswith("\r") else r.line))
+        expected = {}
+        for name, rows in files.items():
+            rows.sort()
+            header_line = rows[0][1]
+            header = header_line.split(",")
+            kinds = defaultdict(int)
+            for _, line in rows[1:]:
+                if line == "":
+                    kinds["blank"] += 1
+                elif line == header_line:
+                    kinds["header"] += 1
+                else:
+                    fields = split_line(line)
+                    kinds["data" if fields is not None and len(fields) == len(header) else "bad"] += 1
+            expected[name] = (header, [c for c in MATCH_COLUMNS if c not in header],
+                              [h for h in header if h not in MATCH_COLUMNS],
+                              kinds["data"], kinds["blank"], kinds["header"], kinds["bad"])
+        got = {r.file_name: tuple(r)[1:] for r in feed_csv.feed_file_validation(lines).collect()}
+        assert got == expected
