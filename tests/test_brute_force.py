@@ -322,10 +322,28 @@ def test_sketch_bounds(spark, folder):
     for r in jobs.approx_distinct_teams_job(spark, folder).collect():
         assert abs(r.teams_estimate - len(teams[r.league])) <= 0.05 * len(teams[r.league])
 
-    lag_rows = [r for r in jobs.parse_kickoff_job(spark, folder).collect()]
-    assert lag_rows
+    from pyspark.sql import functions as F
+
+    from pitchside.functions.kickoff import kickoff
+    from pitchside.functions.seasons import season_parts
+
+    league, _, _ = season_parts(F.col("season"))
+    lags = defaultdict(list)
+    rows = jobs._feed(spark, folder).select(
+        league.alias("league"), "received_at", kickoff(F.col("date"), F.col("time")).alias("k")
+    ).collect()
+    for r in rows:
+        if r.k is not None:
+            lags[r.league].append((r.received_at - r.k).total_seconds() / 3600)
     for r in jobs.arrival_lag_quantiles_job(spark, folder).collect():
-        assert r.n > 0 and r.p50 <= r.p90 <= r.p99
+        values = sorted(lags[r.league])
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo = sum(1 for x in values if x < v - 1e-9)
+            hi = sum(1 for x in values if x <= v + 1e-9)
+            # some rank of v in ascending order lies within 0.01 n of q n
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
 def test_results_are_two_per_match(spark, folder, result_rows):
