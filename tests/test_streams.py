@@ -56,10 +56,22 @@ def test_streams_equal_batch_after_restarts(spark, data_dir, scratch):
     assert _multiset(runs["stream_league_standings"]) == _multiset(jobs.league_standings_job(spark, src))
     assert _multiset(runs["stream_apply_updates"]) == _multiset(jobs.apply_match_updates_job(spark, src))
     assert _multiset(runs["stream_quarantine"]) == _multiset(jobs.quarantine_feed_rows_job(spark, src))
-    feed = jobs._feed(spark, src)
-    per_day = feed.groupBy(F.to_date(F.convert_timezone(F.lit("UTC"), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))).alias("d")).count()
-    assert runs["stream_arrival_counts"].agg(F.sum("rows")).first()[0] == feed.count() and per_day.count() == runs["stream_arrival_counts"].count()
-
+    feed = jobs._feed(spark, src).collect()
+    from pitchside.operators.cleaning import parse_kickoff
+
+    kick = {}
+    for r in parse_kickoff(spark.createDataFrame([(f.date, f.time) for f in feed], "date string, time string")).collect():
+        kick[(r.date, r.time)] = r.kickoff
+    per_day = {}
+    for f in feed:
+        d = f.received_at.date()
+        rows, late, files = per_day.get(d, (0, 0, set()))
+        k = kick.get((f.date, f.time))
+        is_late = k is not None and (f.received_at - k).total_seconds() > 7 * 86400
+        per_day[d] = (rows + 1, late + int(is_late), files | {f.source_file})
+    expected = {d: (v[0], v[1], len(v[2])) for d, v in per_day.items()}
+    got = {r.arrival_date: (r.rows, r.late, r.files) for r in runs["stream_arrival_counts"].collect()}
+    assert got == expected
 
 def test_watermark_drops_records_behind_it(spark, scratch):
     import pyarrow as pa
