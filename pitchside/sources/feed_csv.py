@@ -77,25 +77,31 @@ def missing_columns(header: Column) -> Column:
     return F.filter(F.array(*[F.lit(c) for c in MATCH_COLUMNS]), lambda c: ~F.array_contains(header, c))
 
 
-def _require_columns(header_col: Column, file_col: Column) -> Column:
-    """A filter condition that fails the job for a header lacking a match column."""
-    missing = missing_columns(header_col)
-    return F.when(
-        F.size(missing) > 0,
-        F.raise_error(F.concat(F.lit("feed file "), file_col, F.lit(" lacks columns: "), F.array_join(missing, ", "))),
-    ).otherwise(F.lit(True))
+def check_headers(lines: DataFrame, show: int = 20) -> None:
+    """Fail when a file's header lacks one of the twelve match columns.
+
+    An eager check over line 1 of every file (the line filter reaches the
+    scan); only the names of at most ``show`` offending files reach the driver.
+    """
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_name", missing_columns(F.split(strip_carriage_return(F.col("line")), ",")).alias("missing")
+    )
+    bad = headers.where(F.size("missing") > 0).limit(show).collect()
+    if bad:
+        listed = "; ".join(f"{r.file_name} lacks columns: {', '.join(r.missing)}" for r in bad)
+        raise ValueError(f"feed files lack match columns: {listed}")
 
 
 def read_matches_csv(lines: DataFrame) -> DataFrame:
     """All-string match records of the data lines, bound by each file's header.
 
     Output: the twelve match columns and ``attendance`` (null where a file lacks
-    it), then ``file_name`` and ``line_no``. Fails the job when a header lacks a
-    match column. Blank lines, repeated headers and malformed lines yield no row
-    (see ``malformed_lines``).
+    it), then ``file_name`` and ``line_no``. Raises ValueError at once when a
+    header lacks a match column (``check_headers``). Blank lines, repeated
+    headers and malformed lines yield no row (see ``malformed_lines``).
     """
-    rows = _classified(lines).where(_require_columns(F.col("header"), F.col("file_name")))
-    data = rows.where(F.col("kind") == "data")
+    check_headers(lines)
+    data = _classified(lines).where(F.col("kind") == "data")
 
     def bound(name):
         pos = F.array_position(F.col("header"), name)

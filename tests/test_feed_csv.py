@@ -76,6 +76,9 @@ def test_missing_header_column_fails(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     with pytest.raises(Exception, match="lacks columns"):
         feed_csv.read_matches_csv(lines).collect()
+    header_only = spark.createDataFrame([("g.csv", 1, "season,date")], "file_name string, line_no bigint, line string")
+    with pytest.raises(Exception, match="lacks columns"):
+        feed_csv.read_matches_csv(header_only).collect()
 
 
 def test_file_validation_counts(spark):
