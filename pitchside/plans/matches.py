@@ -10,10 +10,12 @@ Plan shape of ``prepare_matches`` over a feed:
 
 * one aggregate over the full rows counts exact copies (map-side combined),
   so all parsing below runs once per distinct row;
-* the matchday dates are a second aggregate over the same distinct rows (its
-  input exchange is reused); it is joined back with a plain equi-join, which
-  adaptive execution turns into a broadcast when the dates table is small and
-  a skew-split sort-merge join when it is not;
+* the matchday dates are a second, narrow aggregate: Spark reads only season,
+  matchday, date and time for it and combines partial minima on the map side.
+  It is joined back with a plain equi-join, which adaptive execution turns
+  into a broadcast when the dates table is small and a skew-split sort-merge
+  join when it is not. On current matches (one row per natural key) both
+  sides share the latest-version shuffle;
 * copies are re-expanded at the end and numbered for their ids.
 """
 
@@ -72,8 +74,8 @@ def prepare_matches(feed: DataFrame, *, distinct_rows: bool = False, with_own_ki
         "*", *[payloads.parse_object(F.col(f"_{s}_repaired")).alias(f"_{s}_parsed") for s in SIDES]
     )
 
-    # dates come from the same frame as the rows, so both sides of the join share one
-    # subtree and Spark reuses its exchange instead of reading and counting twice
+    # dates come from the same frame as the rows: for a feed Spark prunes them down to a
+    # four-column scan, for current matches both sides share the latest-version shuffle
     dates = (
         parsed.where(F.col("_kickoff").isNotNull())
         .groupBy("season", "competition_day")
