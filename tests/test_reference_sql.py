@@ -29,7 +29,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("name", sql.available())
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
     con = duckdb.connect()
