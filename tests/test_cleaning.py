@@ -112,3 +112,13 @@ def test_hot_copy_groups_expand_in_chunks(spark):
     chunked = prepare_matches(feed_frame(spark, rows), hot_copies=3).select("id", "team_home")
     a, b = sorted(map(tuple, normal.collect())), sorted(map(tuple, chunked.collect()))
     assert a == b and len(a) == 8 * 7 and len({i for i, _ in a}) == len(a)
+
+
+def test_sample_does_not_depend_on_layout(spark):
+    from pitchside.plans.events import stratified_match_sample
+
+    rows = EDGE_ROWS * 30
+    a = stratified_match_sample(prepare_matches(feed_frame(spark, rows)), fraction=0.3)
+    b = stratified_match_sample(prepare_matches(feed_frame(spark, list(reversed(rows))).repartition(7)), fraction=0.3)
+    ids_a, ids_b = sorted(r.id for r in a.collect()), sorted(r.id for r in b.collect())
+    assert ids_a == ids_b and 0 < len(ids_a) < 240
