@@ -203,11 +203,11 @@ def heavy_hitter_teams(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Team names making up at least ``share`` of all team-name occurrences, with their counts.
 
     Counts are exact: a distributed aggregate with map-side combining, then a
-    threshold taken from the total through a scalar subquery.
+    threshold taken from the sum of those counts through a scalar subquery
+    (which reads the same aggregate, not the feed again).
     """
-    names = _team_names(feed)
-    counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    total = names.agg(F.count(F.lit(1)).alias("total"))
+    counts = _team_names(feed).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
     return counts.where(F.col("n") >= F.lit(share) * total.scalar()).select(
         F.col("name").alias("team"), F.col("n").cast("double").alias("estimated_count")
     )
