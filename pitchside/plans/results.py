@@ -55,7 +55,11 @@ def standings_by_matchday(results: DataFrame) -> DataFrame:
     )
     days = per_day.select(*LS, "matchday").distinct()
     first = per_day.groupBy(*LS, "team").agg(F.min("matchday").alias("first_day"))
-    grid = first.join(days, LS, "inner").where(F.col("matchday") >= F.col("first_day")).select(*LS, "team", "matchday")
+    # null-safe keys: a hyphenated league code leaves season_start_year null
+    f, d = first.alias("f"), days.alias("d")
+    grid = f.join(d, [F.col(f"f.{c}").eqNullSafe(F.col(f"d.{c}")) for c in LS], "inner").where(
+        F.col("d.matchday") >= F.col("f.first_day")
+    ).select(*[F.col(f"f.{c}").alias(c) for c in LS], F.col("f.team").alias("team"), F.col("d.matchday").alias("matchday"))
     # null-safe join keys: league and season may be null
     g, d = grid.alias("g"), per_day.alias("d")
     cond = [F.col(f"g.{c}").eqNullSafe(F.col(f"d.{c}")) for c in LS + ["team", "matchday"]]
