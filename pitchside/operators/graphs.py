@@ -12,31 +12,51 @@ from pyspark.sql import functions as F
 from pitchside.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Component of every node: the least node name in its connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node: the least node in its connected component.
 
-    ``edges`` has columns ``src`` and ``dst`` (undirected; both directions are
-    added here). Labels propagate by taking the least label among neighbours
-    until nothing changes, which takes as many rounds as the graph's diameter.
+    ``edges`` has columns ``src`` and ``dst`` (undirected, any orderable type).
+    Returns ``node``, ``component`` and ``component_size``. Rows with a null end
+    are ignored.
+
+    Each round links every node's larger neighbours, then its smaller ones, to
+    the least of them (the large-star and small-star steps of Kiveris et al.,
+    2014). The edges turn into one star per component after a number of rounds
+    that grows with the logarithm of the graph's width. The loop ends only when
+    a round changes nothing.
     """
     checkpoint_dir(edges.sparkSession)
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    # edges and labels keep a fixed hash partitioning on the node key across rounds
-    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(parts, "src").checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels, both["src"] == labels["node"]).groupBy("dst").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, labels["node"] == offered["dst"], "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        ).checkpoint()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), "component_size")
+    ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    nodes = ends.select(F.col("src").alias("node")).union(ends.select(F.col("dst").alias("node"))).distinct()
+    links = (
+        ends.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct().checkpoint()
+    )
+
+    def summary(table: DataFrame):
+        # order-free digest of the edge set; decimal so that the sum cannot overflow
+        digest = F.xxhash64("high", "low").cast("decimal(20,0)")
+        return tuple(table.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+    before = None
+    after = summary(links)
+    while after != before:
+        both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        least = both.groupBy("high").agg(F.min("low").alias("least"))
+        large = (
+            both.join(least, "high").where(F.col("low") > F.col("high"))
+            .select(F.col("low").alias("high"), F.least("high", "least").alias("low")).distinct()
+        )
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        links = large.join(least, "high").select(
+            F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
+            F.col("least").alias("low"),
+        ).distinct().checkpoint()
+        before, after = after, summary(links)
+    labels = nodes.join(links, nodes["node"] == links["high"], "left").select(
+        "node", F.coalesce("low", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
@@ -78,15 +98,15 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y")
         )
 
-    done = 0
-    while done < max_iterations:
+    done, delta = 0, None
+    while delta is None or delta >= tolerance:
+        if done >= max_iterations:
+            raise RuntimeError(f"scores still change by {delta} after {done} steps; the tolerance is {tolerance}")
         previous = y
         for _ in range(check_every):
             y = step(y)
         y = y.checkpoint()
         done += check_every
         delta = y.alias("a").join(previous.alias("b"), "node").agg(F.sum(F.abs(F.col("a.y") - F.col("b.y")))).first()[0]
-        if delta < tolerance:
-            break
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))
