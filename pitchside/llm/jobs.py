@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import mixture, url_filter
+from pitchside.llm import mixture, packing, simhash, url_filter
 from pitchside.sources.tables import read_table
 
 #: Rules for page addresses: allowed sites, and language sections that are left out.
@@ -20,3 +20,13 @@ def judge_urls_job(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when the sources are mixed 5 : 2 : 1, none repeated more than three times."""
     return mixture.mix_sources(read_table(spark, folder, "documents"), mixture.word_count(F.col("text")))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of those within three bits of each other."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"))
