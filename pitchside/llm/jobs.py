@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import mixture, packing, simhash, url_filter
+from pitchside.llm import exact_dedup, mixture, packing, secrets, simhash, toxicity, url_filter
 from pitchside.sources.tables import read_table
 
 #: Rules for page addresses: allowed sites, and language sections that are left out.
@@ -30,3 +30,18 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"))
+
+
+def scan_secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by kind, and where they stand."""
+    return secrets.scan_secrets(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of the documents with the same text stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def score_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that are not held out."""
+    return toxicity.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
