@@ -1,9 +1,12 @@
 """Runnable jobs over a corpus: each takes a SparkSession and the folder holding its tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import exact_dedup, mixture, packing, secrets, simhash, toxicity, url_filter
+from pitchside.llm import exact_dedup, mixture, packing, secrets, simhash, toxicity, url_filter, warc
+from pitchside.session import shared_dir
 from pitchside.sources.tables import read_table
 
 #: Rules for page addresses: allowed sites, and language sections that are left out.
@@ -45,3 +48,10 @@ def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that are not held out."""
     return toxicity.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files in the shared folder and return what reading them back gives of each."""
+    path = shared_dir(spark, "page_archive", uuid.uuid4().hex)
+    warc.archive_pages(read_table(spark, folder, "pages"), path)
+    return warc.page_records(warc.read_warc(spark, path))

@@ -83,3 +83,20 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
     return placed.select(
         *[F.col(n).alias(c) for c, n in zip(keep, names)], "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3) -> DataFrame:
+    """The documents of the mix, each repeated as often as it is taken, with all their columns.
+
+    A document that the cut runs through stays whole, so a source can exceed
+    its target by less than one document. Texts without words are not taken.
+    Of repeated rows with the same id and text, one is repeated for all.
+    """
+    names = docs.columns
+    marked = docs.select(
+        F.struct(*[docs[c] for c in names]).alias("row"), "doc_id", "source", "text",
+        F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text").alias("row_key"))
+    mixed = mix_sources(marked, word_count(F.col("text")), weights, max_epochs, keep=("row_key",))
+    copies = mixed.where("taken > 0").groupBy("row_key").agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+    single = marked.select("row", "row_key").dropDuplicates(["row_key"])
+    return single.join(copies, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
