@@ -41,7 +41,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3,
-                seed: int = 17, keep: Sequence[str] = ("doc_id",), bucket_rows: int = 20_000) -> DataFrame:
+                seed: int = 17, keep: Sequence[str] = ("doc_id",), bucket_rows: int = 20_000,
+                broadcast_sources: int = 100_000) -> DataFrame:
     """How many words the mix takes of each document.
 
     Returns the columns ``keep``, ``size``, ``source_size``, ``target`` (of the
@@ -54,7 +55,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
     Keys depend on the row's ``keep`` columns and text, so reruns agree. The
     order within a source is cut into ranges of keys of about ``bucket_rows``
     rows, and prefix sums over the ranges start each one, so that no task sorts
-    a whole source.
+    a whole source. The table of sources is broadcast while it has at most
+    ``broadcast_sources`` rows, so that a large source need not move to one task.
     """
     checkpoint_dir(docs.sparkSession)
     names = [f"keep_{i}" for i in range(len(keep))]
@@ -62,10 +64,12 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in keep], "text"), 1)
     rows = docs.select(
         *[F.col(c).alias(n) for c, n in zip(keep, names)], "source", size.alias("size"), key.alias("key")).checkpoint()
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")).checkpoint()
     plan = source_targets(sizes.select("source", "source_size"), weights, max_epochs)
     ranges = F.ceil(F.col("rows") / bucket_rows)
     plan = plan.join(sizes.select(F.col("source").alias("s"), ranges.alias("ranges")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    if sizes.count() <= broadcast_sources:
+        plan = F.broadcast(plan)
 
     placed = rows.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     placed = placed.withColumn("range", F.floor(F.col("key") / F.lit(2.0**63) * F.col("ranges")))
