@@ -185,7 +185,7 @@ def simhash_groups(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     checkpoint_dir(fingerprints.sparkSession)
     first = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    parts = connected_components(near_links(first.select("fingerprint"), max_bits))
+    parts = connected_components(near_links(first.select("fingerprint"), max_bits).checkpoint())
     parts = parts.select(F.col("node").alias("fingerprint"), "component")
     labelled = first.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")
