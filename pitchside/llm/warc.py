@@ -20,7 +20,7 @@ PAGE_ID = "urn:page:"
 
 
 def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100) -> None:
-    """Write one record per page to new WARC files under ``path``.
+    """Write one record per page to new gzip-compressed WARC files under ``path``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null html is an empty
     payload, a null url gives no target header. Of pages with equal payloads of
@@ -57,7 +57,7 @@ def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         F.lit(LINE), http, F.when(again, "").otherwise(F.col("html")), F.lit(LINE),
     )
     # the writer's line end is the second of the two that close a record
-    rows.select(record.alias("value")).write.option("lineSep", LINE).text(path)
+    rows.select(record.alias("value")).write.text(path, compression="gzip", lineSep=LINE)
 
 
 class FilePartition(InputPartition):
