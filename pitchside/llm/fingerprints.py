@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from pitchside.session import checkpoint_dir
 
-#: Up to ten words with the white space after them, ending early at the end of a sentence or line.
-PASSAGE = r"(?:[^\s.!?]+[^\S\n]+){0,9}[^\s]+\s*"
+#: Up to ten words with the white space after them, ending early at the end of a line.
+PASSAGE = r"(?:[^\s]+[^\S\n]+){0,9}[^\s]+\s*"
 TABLES = 3
 
 
 def passage_digests(text: Column) -> Column:
     """The distinct 32-bit digests of a text's passages; none for null and blank texts."""
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
-    return F.array_distinct(F.transform(words, lambda w: F.hash(w).cast("long")))
+    return F.array_distinct(F.transform(words, lambda w: F.hash(w)))
 
 
 def _cell(digest: Column, table: int, cells: Column) -> Column:
@@ -29,7 +29,7 @@ def _cell(digest: Column, table: int, cells: Column) -> Column:
 
 
 def _check(digest: Column) -> Column:
-    return F.hash(F.lit("check"), digest).cast("long")
+    return F.hash(F.lit("check"), digest)
 
 
 def fingerprint(digests: Column, cells: int = 8) -> Column:
@@ -38,8 +38,8 @@ def fingerprint(digests: Column, cells: int = 8) -> Column:
     def cell(number: Column) -> Column:
         table = F.floor(number / cells)
         inside = F.filter(digests, lambda d: F.pmod(F.xxhash64(table.cast("int"), d), F.lit(cells)) + table * cells == number)
-        keys = F.aggregate(inside, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-        checks = F.aggregate(inside, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(_check(d)))
+        keys = F.aggregate(inside, F.lit(0), lambda a, d: a.bitwiseXOR(d))
+        checks = F.aggregate(inside, F.lit(0), lambda a, d: a.bitwiseXOR(_check(d)))
         return F.concat_ws(".", F.hex(F.size(inside)), F.right(F.hex(keys), F.lit(8)), F.right(F.hex(checks), F.lit(8)))
 
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TABLES * cells - 1)), cell), "-")
@@ -50,20 +50,24 @@ def _peeled(pairs: DataFrame, steps: int) -> DataFrame:
 
     A step empties the single-digest cells of one table. Each digest has just
     one cell there, so none is taken out twice. Rows of a pair stay in one
-    partition; cell -1 counts what was recovered.
+    partition from the start. Cell -1 counts what was recovered.
     """
     signed = lambda column, sign: F.transform(column, lambda d: F.struct(d.alias("key"), F.lit(sign).alias("n")))
-    items = pairs.select("pair", "cells", F.explode(F.concat(signed("first", 1), signed("second", -1))).alias("item"))
-    places = F.array(*[_cell(F.col("item.key"), t, F.col("cells")) for t in range(TABLES)])
+    nothing = F.array(F.struct(F.lit(None).cast("int").alias("key"), F.lit(0).alias("n")))
+    items = pairs.repartition("pair").select(
+        "pair", "cells", "total", F.explode(F.concat(signed("first", 1), signed("second", -1), nothing)).alias("item"))
+    key = F.col("item.key")
+    places = F.when(key.isNull(), F.array(F.lit(-1))).otherwise(F.array(*[_cell(key, t, F.col("cells")) for t in range(TABLES)]))
     state = items.select(
-        "pair", "cells", F.explode(places).alias("cell"), F.col("item.n").alias("n"), F.col("item.key").alias("keys"),
-        _check(F.col("item.key")).alias("checks"))
+        "pair", "cells", "total", F.explode(places).alias("cell"), F.col("item.n").alias("n"),
+        F.coalesce(key, F.lit(0)).alias("keys"), F.when(key.isNull(), 0).otherwise(_check(key)).alias("checks"))
 
     def summed(rows: DataFrame) -> DataFrame:
-        whole = rows.groupBy("pair", "cells", "cell").agg(
+        whole = rows.groupBy("pair", "cells", "total", "cell").agg(
             F.sum("n").cast("int").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks"))
-        return whole.where("n != 0 OR keys != 0 OR checks != 0")
+        return whole.where("cell = -1 OR n != 0 OR keys != 0 OR checks != 0")
 
+    row = lambda cell, n, keys, checks: F.struct(cell.alias("cell"), n.alias("n"), keys.alias("keys"), checks.alias("checks"))
     state = summed(state)
     for step in range(steps):
         table = step % TABLES
@@ -71,47 +75,41 @@ def _peeled(pairs: DataFrame, steps: int) -> DataFrame:
             (F.floor(F.col("cell") / F.col("cells")) == table) & (F.abs("n") == 1) & (_check(F.col("keys")) == F.col("checks"))
             & (_cell(F.col("keys"), table, F.col("cells")) == F.col("cell"))
         )
-        row = lambda cell, n, keys, checks: F.struct(cell.alias("cell"), n.alias("n"), keys.alias("keys"), checks.alias("checks"))
         elsewhere = [
             row(_cell(F.col("keys"), t, F.col("cells")), -F.col("n"), F.col("keys"), F.col("checks"))
             for t in range(TABLES) if t != table
         ]
-        found = row(F.lit(-1), F.lit(1), F.lit(0).cast("long"), F.lit(0).cast("long"))
+        found = row(F.lit(-1), F.lit(1), F.lit(0), F.lit(0))
         same = row(F.col("cell"), F.col("n"), F.col("keys"), F.col("checks"))
         rows = F.when(single, F.array(found, *elsewhere)).otherwise(F.array(same))
-        state = summed(state.select("pair", "cells", F.inline(rows)))
+        state = summed(state.select("pair", "cells", "total", F.inline(rows)))
     left = F.count(F.when(F.col("cell") >= 0, 1))
-    return state.groupBy("pair").agg(
-        F.when(left == 0, F.coalesce(F.sum(F.when(F.col("cell") == -1, F.col("n"))), F.lit(0))).alias("difference"))
+    return state.groupBy("pair", "total").agg(F.when(left == 0, F.sum("n")).alias("difference"))
 
 
-def likeness(pairs: DataFrame, steps: int = 12) -> DataFrame:
+def likeness(pairs: DataFrame, steps: int = 15, broadcast_pairs: int = 1_000_000) -> DataFrame:
     """How alike two texts are: shared passages as a share of all, from 0 to 1.
 
     ``pairs`` has a unique long ``pair`` and the digests of both texts in
-    ``first`` and ``second``. Returns ``pair`` and ``likeness``; two texts
-    without passages are alike. Tables begin with three quarters as many cells
-    as both texts have passages. Where peeling fails, the pair is tried again
-    with tables three times as large.
+    ``first`` and ``second``; it is read again for every try, so it must not
+    change. Returns ``pair`` and ``likeness``; two texts without passages are
+    alike. Tables begin with 5/3 as many cells as both texts have passages.
+    Where peeling fails, the pair is tried again with tables three times as
+    large, until none is left.
     """
     checkpoint_dir(pairs.sparkSession)
     total = F.size("first") + F.size("second")
-    waiting = pairs.withColumn("cells", F.greatest(F.lit(8), F.ceil(total / 4).cast("int"))).checkpoint()
-    totals = waiting.select("pair", total.alias("total"))
-    results = None
-    while True:
-        # equal texts leave no cell at all, and so no row
-        peeled = _peeled(waiting, steps).withColumn("peeled", F.lit(True))
-        tried = waiting.join(peeled, "pair", "left").select(
-            *[waiting[c] for c in waiting.columns],
-            F.when(F.col("peeled").isNull(), F.lit(0)).otherwise(F.col("difference")).alias("difference")).checkpoint()
-        done = tried.where("difference IS NOT NULL").select("pair", "difference")
-        results = done if results is None else results.union(done)
-        waiting = tried.where("difference IS NULL").drop("difference").withColumn("cells", F.col("cells") * 3)
-        if waiting.isEmpty():
-            break
-    share = F.when(F.col("total") == 0, F.lit(1.0)).otherwise((F.col("total") - F.col("difference")) / (F.col("total") + F.col("difference")))
-    return results.join(totals, "pair").select("pair", share.alias("likeness"))
+    sized = pairs.withColumn("total", total).withColumn("cells", F.greatest(F.lit(8), F.ceil(total * 5 / 9).cast("int")))
+    tried = _peeled(sized, steps).checkpoint()
+    results = tried.where("difference IS NOT NULL")
+    factor = 1
+    while failures := (failed := tried.where("difference IS NULL").select("pair")).count():
+        factor *= 3
+        again = sized.join(F.broadcast(failed) if failures <= broadcast_pairs else failed, "pair", "left_semi")
+        tried = _peeled(again.withColumn("cells", F.col("cells") * factor), steps).checkpoint()
+        results = results.union(tried.where("difference IS NOT NULL"))
+    shared = (F.col("total") - F.col("difference")) / (F.col("total") + F.col("difference"))
+    return results.select("pair", F.when(F.col("total") == 0, 1.0).otherwise(shared).alias("likeness"))
 
 
 def fingerprint_versions(versions: DataFrame) -> DataFrame:
@@ -128,14 +126,14 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
     text, edited = F.coalesce("text", F.lit("")), F.coalesce("edited", F.lit(""))
     prints = versions.select(
         "doc_id", "number", "following", F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        passage_digests(text).alias("own"), passage_digests(edited).alias("later")).checkpoint()
-    single = prints.dropDuplicates(["number"])
-    others = single.select(F.col("number").alias("following"), F.col("own").alias("second"))
-    pairs = single.select((F.col("number") * 2).alias("pair"), F.col("own").alias("first"), F.col("later").alias("second")).union(
-        single.join(others, "following").select((F.col("number") * 2 + 1).alias("pair"), F.col("own").alias("first"), "second"))
-    alike = likeness(pairs).groupBy(F.floor(F.col("pair") / 2).alias("number")).agg(
-        F.max(F.when(F.col("pair") % 2 == 0, F.col("likeness"))).alias("near_edited"),
-        F.max(F.when(F.col("pair") % 2 == 1, F.col("likeness"))).alias("near_next"))
-    return prints.join(alike, "number").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("later")).alias("edited_fingerprint"), "near_edited", "near_next")
+        passage_digests(text).alias("own"), passage_digests(edited).alias("later"),
+        F.monotonically_increasing_id().alias("pair")).checkpoint()
+    near_edited = likeness(prints.select("pair", F.col("own").alias("first"), F.col("later").alias("second")))
+    others = prints.select(F.col("number").alias("following"), F.col("own").alias("second")).dropDuplicates(["following"])
+    near_next = likeness(prints.select("pair", "following", F.col("own").alias("first")).join(others, "following").drop("following"))
+    return (
+        prints.join(near_edited.withColumnRenamed("likeness", "near_edited"), "pair")
+        .join(near_next.withColumnRenamed("likeness", "near_next"), "pair")
+        .select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
+                fingerprint(F.col("later")).alias("edited_fingerprint"), "near_edited", "near_next")
+    )
