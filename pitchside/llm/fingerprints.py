@@ -32,7 +32,7 @@ def _check(digest: Column) -> Column:
     return F.hash(F.lit("check"), digest)
 
 
-def fingerprint(digests: Column, cells: int = 8) -> Column:
+def fingerprint(digests: Column, cells: int = 4) -> Column:
     """The table of three times ``cells`` cells as text: per cell count, digests and check values in hexadecimal."""
 
     def cell(number: Column) -> Column:
@@ -54,7 +54,9 @@ def _peeled(pairs: DataFrame, steps: int) -> DataFrame:
     """
     signed = lambda column, sign: F.transform(column, lambda d: F.struct(d.alias("key"), F.lit(sign).alias("n")))
     nothing = F.array(F.struct(F.lit(None).cast("int").alias("key"), F.lit(0).alias("n")))
-    items = pairs.repartition("pair").select(
+    # a pair's digests take several times their size as cells, so they are spread thin
+    parts = 4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    items = pairs.repartition(parts, "pair").select(
         "pair", "cells", "total", F.explode(F.concat(signed("first", 1), signed("second", -1), nothing)).alias("item"))
     key = F.col("item.key")
     places = F.when(key.isNull(), F.array(F.lit(-1))).otherwise(F.array(*[_cell(key, t, F.col("cells")) for t in range(TABLES)]))
