@@ -27,8 +27,9 @@ def _store(spark, df, name, folder):
     return spark.read.parquet(path)
 
 
-def _current(spark, folder, **kw):
-    return matches.prepare_matches(records.latest_match_records(_feed(spark, folder)), distinct_rows=True, **kw)
+def _current(spark, folder, last_column=None, **kw):
+    latest = records.latest_match_records(_feed(spark, folder), last_column)
+    return matches.prepare_matches(latest, distinct_rows=True, **kw)
 
 
 # --- cleaning -------------------------------------------------------------------------------
@@ -146,42 +147,46 @@ def team_match_results_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- results --------------------------------------------------------------------------------
 
-def _results(spark, folder):
-    return cur.team_match_results(_current(spark, folder))
+def _results(spark, folder, last_column=None):
+    return cur.team_match_results(_current(spark, folder, last_column))
+
+
+def _home(spark, folder, last_column=None):
+    return cur.home_results(_current(spark, folder, last_column))
 
 
-def _home(spark, folder):
-    return cur.home_results(_current(spark, folder))
+#: Last column that results need; ids, which cover all columns, must not be used with it.
+SCORES = "goals_away"
 
 
 def league_standings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's league table line and position per league season (ties share, then skip)."""
-    return results.league_standings(_results(spark, folder))
+    return results.league_standings(_results(spark, folder, SCORES))
 
 
 def standings_by_matchday_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative record and position of each team after every numbered matchday it played."""
-    return results.standings_by_matchday(_results(spark, folder))
+    return results.standings_by_matchday(_results(spark, folder, SCORES))
 
 
 def home_away_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Games, points and goals of each team at home and away per league season."""
-    return results.home_away_split(_results(spark, folder))
+    return results.home_away_split(_results(spark, folder, SCORES))
 
 
 def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
     """Meetings of every unordered pair of distinct teams over all leagues and seasons."""
-    return results.head_to_head(_home(spark, folder))
+    return results.head_to_head(_home(spark, folder, SCORES))
 
 
 def home_advantage_by_league_job(spark: SparkSession, folder: str) -> DataFrame:
     """Shares of home wins, draws and away wins and mean goals per side, per league season."""
-    return results.home_advantage_by_league(_home(spark, folder))
+    return results.home_advantage_by_league(_home(spark, folder, SCORES))
 
 
 def scoreline_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often each final score occurs per league, with its share of the league's matches."""
-    return results.scoreline_frequency(_home(spark, folder))
+    return results.scoreline_frequency(_home(spark, folder, SCORES))
 
 
 def season_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +206,7 @@ def unbeaten_streaks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_sheets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Matches without conceding and without scoring per team and league season."""
-    return results.clean_sheets(_results(spark, folder))
+    return results.clean_sheets(_results(spark, folder, SCORES))
 
 
 def biggest_wins_top10_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,32 +221,32 @@ def rest_days_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def points_per_game_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Points per game per team, league and season, with the change from the previous season."""
-    return results.points_per_game_trend(results.league_standings(_results(spark, folder)))
+    return results.points_per_game_trend(results.league_standings(_results(spark, folder, SCORES)))
 
 
 def tier_movement_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's division tier per season against its tier the season before."""
-    return results.tier_movement(_results(spark, folder), tables.leagues(spark, folder))
+    return results.tier_movement(_results(spark, folder, SCORES), tables.leagues(spark, folder))
 
 
 def league_country_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current matches per country and tier of their league (matches of unlisted leagues left out)."""
-    return results.league_country_summary(_current(spark, folder), tables.leagues(spark, folder))
+    return results.league_country_summary(_current(spark, folder, SCORES), tables.leagues(spark, folder))
 
 
 def unknown_league_codes_job(spark: SparkSession, folder: str) -> DataFrame:
     """League codes of current matches that the league list lacks."""
-    return results.unknown_league_codes(_current(spark, folder), tables.leagues(spark, folder))
+    return results.unknown_league_codes(_current(spark, folder, SCORES), tables.leagues(spark, folder))
 
 
 def kickoff_hour_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Matches per league, weekday and kickoff hour (UTC)."""
-    return results.kickoff_hour_profile(_current(spark, folder))
+    return results.kickoff_hour_profile(_current(spark, folder, SCORES))
 
 
 def matchday_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
     """Matches, kickoff span and imputed/unknown kickoffs of every matchday of every league season."""
-    return results.matchday_calendar(_current(spark, folder, with_own_kickoff=True))
+    return results.matchday_calendar(_current(spark, folder, SCORES, with_own_kickoff=True))
 
 
 def round_robin_check_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +256,7 @@ def round_robin_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_directory_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every team seen in each league with match count, season span and kickoff span."""
-    return results.team_directory(_current(spark, folder))
+    return results.team_directory(_current(spark, folder, SCORES))
 
 
 # --- statistics -----------------------------------------------------------------------------
@@ -448,6 +453,7 @@ def team_strength_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from pitchside.operators.graphs import pagerank
+    from pitchside.operators.ranks import number_rows
 
     m = _played(spark, folder)
     edges = m.select(F.inline(
@@ -460,10 +466,10 @@ def team_strength_rank_job(spark: SparkSession, folder: str) -> DataFrame:
             F.struct(F.col("team_away").alias("src"), F.col("team_home").alias("dst"), F.lit(0.5).alias("weight")),
         ))
     ))
-    scores = pagerank(edges)
-    return scores.select(
+    numbered = number_rows(pagerank(edges), F.desc("score"), name="place")
+    return numbered.select(
         F.col("node").alias("team"), "score",
-        F.rank().over(Window.orderBy(F.desc("score"))).alias("rank"),
+        F.min("place").over(Window.partitionBy("score")).cast("int").alias("rank"),
     )
 
 
@@ -483,7 +489,7 @@ def goals_poisson_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Attack, defence, intercept and home advantage per league season and team (null when no maximum)."""
     from pitchside.operators.models import goals_poisson_model
 
-    return goals_poisson_model(_home(spark, folder))
+    return goals_poisson_model(_home(spark, folder, SCORES))
 
 
 def match_outcome_model_job(spark: SparkSession, folder: str) -> DataFrame:

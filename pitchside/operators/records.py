@@ -19,15 +19,21 @@ def dedupe_feed_rows(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def latest_match_records(feed: DataFrame) -> DataFrame:
+def latest_match_records(feed: DataFrame, last_column: str | None = None) -> DataFrame:
     """The most recently received version of every match, unchanged.
 
     Ties on received_at go to the greater source_file, then to the greater row
     comparing the remaining columns as text in table order (nulls lowest).
+
+    With ``last_column``, the columns after it in that order are not read and
+    come back null. The others keep their values, because the greatest row
+    begins with the greatest first part.
     """
-    ranked = F.struct("received_at", "source_file", *NON_KEY_COLUMNS)
+    end = NON_KEY_COLUMNS.index(last_column) + 1 if last_column else len(NON_KEY_COLUMNS)
+    unread = [F.lit(None).cast("string").alias(c) for c in NON_KEY_COLUMNS[end:]]
+    ranked = F.struct("received_at", "source_file", *NON_KEY_COLUMNS[:end])
     latest = feed.groupBy(*NATURAL_KEY).agg(F.max(ranked).alias("_latest"))
-    return latest.select(*NATURAL_KEY, "_latest.*").select(*FEED_COLUMNS)
+    return latest.select(*NATURAL_KEY, "_latest.*", *unread).select(*FEED_COLUMNS)
 
 
 def counted_op(op_col="op"):

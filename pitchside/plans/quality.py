@@ -104,7 +104,7 @@ def season_format_anomalies(feed: DataFrame) -> DataFrame:
 
     problem = (
         F.when(F.size(tokens) != 3, "token_count")
-        .when(~(year(1).rlike("^[0-9]{4}$") & year(2).rlike("^[0-9]{4}$")), "bad_year")
+        .when(~(year(1).rlike(r"^[0-9]{4}\z") & year(2).rlike(r"^[0-9]{4}\z")), "bad_year")
         .when(year(2).cast("int") != year(1).cast("int") + 1, "year_gap")
     )
     return counts.select("season", problem.alias("problem"), "rows").where(F.col("problem").isNotNull())

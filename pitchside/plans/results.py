@@ -44,7 +44,7 @@ def standings_by_matchday(results: DataFrame) -> DataFrame:
     its first one; the carried grid is at most teams x matchdays per league
     season, the same order as the output itself.
     """
-    numbered = results.where(F.col("competition_day").rlike("^[0-9]+$")).withColumn(
+    numbered = results.where(F.col("competition_day").rlike(r"^[0-9]+\z")).withColumn(
         "matchday", F.col("competition_day").try_cast("int")
     ).where(F.col("matchday").isNotNull())
     per_day = numbered.groupBy(*LS, "team", "matchday").agg(

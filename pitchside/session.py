@@ -31,9 +31,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's checkpoint location.
 
     Jobs write intermediate and output tables there so lineage can be cut and
-    reruns survive executor loss.
+    reruns survive executor loss. With ``spark.checkpoint.dir`` set, the folder
+    is the same in every session, so streams and ingests go on where they
+    stopped; otherwise it belongs to this session.
     """
-    return "/".join([checkpoint_dir(spark).rstrip("/"), "pitchside", *parts])
+    session_folder = checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or session_folder
+    return "/".join([base.rstrip("/"), "pitchside", *parts])
 
 
 def input_tag(folder: str) -> str:

@@ -16,7 +16,8 @@ result again.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -44,12 +45,16 @@ class StreamPaths:
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A table folder's Parquet files as a stream; zone-less timestamps become UTC instants."""
+    """A table as a stream, whether it is one file, several or a folder of part files.
+
+    Files and folders whose names begin with the table's are read, so new ones
+    can be added beside the first. Zone-less timestamps become UTC instants.
+    """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(folder)
+    stream = reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     ntz = {f.name for f in schema.fields if isinstance(f.dataType, TimestampNTZType)}
     return stream.select(*[utc_instant(F.col(c)).alias(c) if c in ntz else F.col(c) for c in stream.columns])
 
@@ -168,7 +173,7 @@ def stream_kickoff_windows_watermarked(spark: SparkSession, folder: str, paths:
     parts = ["_league"]
 
     def write(batch: DataFrame, batch_id: int):
-        changed = batch.withColumn("_league", F.col("league"))
+        changed = batch.withColumn("_league", _league_part(F.col("league")))
         stored = _read_or_empty(spark, table_path, changed)
         touched = _touched(stored, changed, parts).select(*changed.columns)
         keys = ["league", "week_start"]
@@ -188,16 +193,24 @@ def _latest_state(feed: DataFrame) -> DataFrame:
 PARTS = ["_league", "_year"]
 
 
+def _league_part(league: Column) -> Column:
+    """Partition value of a league: never empty or like a number, and different for null and empty text."""
+    return F.coalesce(F.concat(F.lit("league "), league), F.lit("none"))
+
+
 def _with_parts(df: DataFrame) -> DataFrame:
     """Add the partition columns (league and season start year) derived from the season text."""
     tokens = F.split(F.col("season"), "-")
-    return df.withColumn("_league", F.get(tokens, 0)).withColumn("_year", F.get(tokens, 1).try_cast("int"))
+    return df.withColumn("_league", _league_part(F.get(tokens, 0))).withColumn("_year", F.get(tokens, 1).try_cast("int"))
 
 
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored table with the columns and types of ``like``; empty if nothing was stored yet."""
     try:
-        return spark.read.parquet(path)
-    except Exception:
+        return spark.read.schema(like.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return like.limit(0)
 
 
@@ -242,7 +255,7 @@ def stream_league_standings(spark: SparkSession, folder: str, paths: StreamPaths
         _overwrite_partitions(merged, latest_path)
         current = mplans.prepare_matches(merged.select(*FEED_COLUMNS), distinct_rows=True)
         table = league_standings(cur.team_match_results(current))
-        _overwrite_partitions(table.withColumn("_league", F.col("league")).withColumn("_year", F.col("season_start_year")),
+        _overwrite_partitions(table.withColumn("_league", _league_part(F.col("league"))).withColumn("_year", F.col("season_start_year")),
                               standings_path)
 
     _run(_latest_state(feed).writeStream.outputMode("update").foreachBatch(write)

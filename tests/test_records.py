@@ -66,3 +66,14 @@ def test_corrections_newest_information_wins(spark):
     assert merged == {"K1": ("9", "update"), "K3": ("3", "feed"), "K4": ("7", "update"),
                       "K5": ("8", "update"), "K6": ("6", "update")}
     assert [r.update_id for r in rejected_updates(updates).collect()] == [9]
+
+
+def test_latest_records_up_to_a_column_keep_its_values(spark, data_dir):
+    from pitchside.operators.records import latest_match_records
+    from pitchside.sources.tables import match_feed
+
+    feed = match_feed(spark, f"{data_dir}/sf0.001")
+    key = ["season", "competition_day", "team_home", "team_away", "date", "time", "goals_home", "goals_away"]
+    whole, part = latest_match_records(feed), latest_match_records(feed, "goals_away")
+    assert part.columns == whole.columns and part.where("local IS NOT NULL OR events IS NOT NULL").isEmpty()
+    assert part.select(key).exceptAll(whole.select(key)).isEmpty() and whole.select(key).exceptAll(part.select(key)).isEmpty()
