@@ -214,13 +214,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     All columns stay. Of rows that share that id and fingerprint, one stays.
     """
     checkpoint_dir(docs.sparkSession)
-    names = docs.columns
-    marked = docs.select(
-        F.struct(*[docs[c] for c in names]).alias("row"), F.col("doc_id").alias("id"),
-        simhash_column(F.col("text"), shingle_words).alias("print"))
-    prints = marked.select(F.col("id").alias("doc_id"), F.col("print").alias("fingerprint")).checkpoint()
-    kept = simhash_groups(prints, max_bits).where("fingerprint = keeper").select("component_id", "keeper")
-    return (
-        marked.join(kept, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("print") == F.col("keeper")))
-        .dropDuplicates(["id", "print"]).select("row.*")
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")))
+    prints = docs.select(
+        "doc_id", text_key.alias("text_key"), simhash_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    keepers = simhash_groups(prints.select("doc_id", "fingerprint"), max_bits).where("fingerprint = keeper")
+    # the text's hash finds the document again, so texts are fingerprinted only once
+    chosen = (
+        prints.join(keepers, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("fingerprint", "component_id").agg(F.min("text_key").alias("chosen_text"))
     )
+    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), text_key.alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("hash") == F.col("chosen_text"))
+    return marked.join(chosen, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
