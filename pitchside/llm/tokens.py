@@ -39,7 +39,7 @@ class TokenEncoder:
     ``remembered`` of them, then forgotten together, so memory stays bounded.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, remembered: int = 150_000):
         content = json.loads(vocabulary)
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         byte_of = _byte_characters()

@@ -172,7 +172,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, ord
     return model
 
 
-def toxicity_score(model: ToxicityModel, text: Column, docs: DataFrame, remembered: int = 300_000) -> Column:
+def toxicity_score(model: ToxicityModel, text: Column, docs: DataFrame, remembered: int = 100_000) -> Column:
     """Score column of whole texts; null and empty texts have no evidence and score near 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
