@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3,
-                seed: int = 17, keep: Sequence[str] = ("doc_id",), bucket_rows: int = 20_000,
+                seed: int = 17, keep: Sequence[str] = ("doc_id",), bucket_rows: int = 2_000,
                 broadcast_sources: int = 100_000) -> DataFrame:
     """How many words the mix takes of each document.
 
