@@ -16,6 +16,24 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # A JSON string literal, written without backtracking so very long values are safe.
 STRING_LITERAL = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
+# A text with a number whose spelling Spark's JSON parser would change: 1.20, 1e5 or -0.
+RESPELLED_NUMBER = r"[:\s]-?[0-9]+[.eE]|[:\s]-0"
+
+
+def _top_level_number() -> str:
+    """Pattern of the next number that is a value of the outermost object (group 2), and what comes before it (group 1).
+
+    Brackets inside brackets are passed over up to four deep.
+    """
+    literal = STRING_LITERAL.removeprefix("(?s)")
+    nested = rf'[\[{{](?:{literal}|[^"\[\]{{}}])*+[\]}}]'
+    for _ in range(3):
+        nested = rf'[\[{{](?:{literal}|{nested}|[^"\[\]{{}}])*+[\]}}]'
+    return rf'(?s)((?:^\{{|\G)(?:{literal}|{nested}|[^"\[{{0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+TOP_LEVEL_NUMBER = _top_level_number()
+
 
 def repair_quotes(text: Column) -> Column:
     """Rewrite Python dict quoting as JSON quoting; null stays null.
@@ -87,8 +105,14 @@ def empty_stat_map() -> Column:
 
 
 def stat_map(repaired: Column, parsed: Column) -> Column:
-    """Decoded map of a validated payload; rejected or null payloads give an empty map."""
-    return F.when(is_object_text(repaired, parsed), last_wins(parsed)).otherwise(empty_stat_map())
+    """Decoded map of a validated payload; rejected or null payloads give an empty map.
+
+    Numbers keep their text as written: where parsing would change it, they are
+    quoted first.
+    """
+    as_written = parse_object(F.regexp_replace(repaired, TOP_LEVEL_NUMBER, '$1"$2"'))
+    decoded = F.when(repaired.rlike(RESPELLED_NUMBER), as_written).otherwise(parsed)
+    return F.when(is_object_text(repaired, parsed), last_wins(decoded)).otherwise(empty_stat_map())
 
 
 def wrap_json(value: Column, name: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchside.operators import cleaning, keys, records
 from pitchside.plans import current as cur
 from pitchside.plans import matches, quality, results, statistics
+from pitchside.schema import NATURAL_KEY
 from pitchside.sources import tables
 
 
@@ -125,16 +126,23 @@ def latest_match_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_match_updates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge corrections into current records; write the merged table and the set-aside corrections.
+    """Merge corrections into current records; write the merged table, the set-aside corrections and their counts by op.
 
-    Both tables are overwritten, so rerunning the same corrections changes nothing.
+    All tables are overwritten, so rerunning the same corrections changes nothing.
     """
     updates = tables.match_updates(spark, folder)
-    _store(spark, records.rejected_updates(updates), "rejected_updates", folder)
+    rejected = _store(spark, records.rejected_updates(updates), "rejected_updates", folder)
+    _store(spark, rejected.groupBy("op").count(), "rejected_update_counts", folder)
     latest = records.latest_match_records(_feed(spark, folder))
     return _store(spark, records.apply_match_updates(latest, updates), "merged_matches", folder)
 
 
+def match_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every version of every match over re-sends and corrections."""
+    history = records.match_version_history(_feed(spark, folder), tables.match_updates(spark, folder))
+    return _store(spark, history, "match_history", folder)
+
+
 def dedupe_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct feed row (nulls equal, exact text) with its number of ``copies``."""
     return records.dedupe_feed_rows(_feed(spark, folder))
@@ -367,17 +375,37 @@ def similar_team_names_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- feed files -----------------------------------------------------------------------------
 
 def read_matches_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All-string match records of the data lines, bound by each file's header."""
-    from pitchside.sources.feed_csv import read_matches_csv
+    """All-string match records of the data lines, bound by each file's header; malformed lines are written aside."""
+    from pitchside.sources.feed_csv import malformed_lines, read_matches_csv
+
+    lines = tables.feed_lines(spark, folder)
+    _store(spark, malformed_lines(lines), "malformed_lines", folder)
+    return read_matches_csv(lines)
+
+
+def load_csv_path_job(spark: SparkSession, path: str) -> DataFrame:
+    """Clean the match CSV files at ``path``, a file or a folder, and write the matches table; malformed lines are written aside."""
+    from pitchside.plans.batch import load_matches
+    from pitchside.sources.feed_csv import lines_from_path, malformed_lines
 
-    return read_matches_csv(tables.feed_lines(spark, folder))
+    lines = lines_from_path(spark, path)
+    _store(spark, malformed_lines(lines), "malformed_lines", path)
+    return _store(spark, load_matches(lines), "loaded_matches", path)
 
 
 def feed_file_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: header, missing and extra columns, and counts of each kind of later line."""
-    from pitchside.sources.feed_csv import feed_file_validation
+    """Per file: header, missing and extra columns, and counts of each kind of later line.
 
-    return feed_file_validation(tables.feed_lines(spark, folder))
+    Files to reject, whose header lacks a match column, and malformed lines are
+    written to tables of their own.
+    """
+    from pitchside.sources.feed_csv import feed_file_validation, malformed_lines
+
+    lines = tables.feed_lines(spark, folder)
+    _store(spark, malformed_lines(lines), "malformed_lines", folder)
+    report = _store(spark, feed_file_validation(lines), "feed_file_validation", folder)
+    _store(spark, report.where("size(missing_columns) > 0"), "rejected_files", folder)
+    return report
 
 
 def process_feed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,7 +539,7 @@ def _current_raw(spark, folder):
         F.col("season").isNotNull() & F.col("competition_day").isNotNull()
     )
     league, start, _ = season_parts(F.col("season"))
-    return latest.select(league.alias("league"), start.alias("season_start_year"), "players", "events")
+    return latest.select(*NATURAL_KEY, league.alias("league"), start.alias("season_start_year"), "players", "events")
 
 
 def player_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,6 +549,13 @@ def player_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
     return player_appearances(_current_raw(spark, folder))
 
 
+def substitution_minutes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes each player spent on the pitch per league season, from lineups and substitutions."""
+    from pitchside.plans.events import substitution_minutes
+
+    return substitution_minutes(_current_raw(spark, folder), tables.read_table(spark, folder, "substitutions"))
+
+
 def goal_minute_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per league and quarter-hour of the match from the event lists of current matches."""
     from pitchside.plans.events import goal_minute_profile

@@ -6,7 +6,7 @@ results, so a key with very many versions is combined per partition before
 any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.schema import FEED_COLUMNS, MATCH_COLUMNS, NATURAL_KEY
@@ -81,3 +81,33 @@ def apply_match_updates(latest: DataFrame, updates: DataFrame) -> DataFrame:
 def rejected_updates(updates: DataFrame) -> DataFrame:
     """Corrections set aside because their op is neither upsert nor delete."""
     return updates.where(counted_op().isNull())
+
+
+def match_version_history(feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every match over re-sends and corrections, with the time it was valid.
+
+    Versions follow each other by received_at; at a tie feed rows come first,
+    in the order of ``latest_match_records``, then corrections by update_id. A
+    version equal to the one before it is left out. ``changed`` lists the value
+    columns that differ from the version before; a delete has null values.
+    """
+    op = counted_op()
+    value = lambda c: F.when(op == "upsert", F.col(c)).alias(c)
+    received = feed.select(
+        *NATURAL_KEY, "received_at", F.lit(False).alias("is_update"), F.lit(None).cast("bigint").alias("update_id"),
+        "source_file", F.lit(False).alias("deleted"), *NON_KEY_COLUMNS)
+    corrected = updates.where(op.isNotNull()).select(
+        *NATURAL_KEY, "received_at", F.lit(True).alias("is_update"), "update_id",
+        F.lit(None).cast("string").alias("source_file"), (op == "delete").alias("deleted"), *map(value, NON_KEY_COLUMNS))
+    # exact repeats go first, so that a record sent very often does not fill one task
+    versions = received.unionByName(corrected).distinct()
+
+    state = F.struct("deleted", *NON_KEY_COLUMNS)
+    in_order = Window.partitionBy(*NATURAL_KEY).orderBy(
+        "received_at", "is_update", "update_id", "source_file", *NON_KEY_COLUMNS)
+    kept = versions.withColumn("before", F.lag(state).over(in_order)).where(~F.col("before").eqNullSafe(state))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in NON_KEY_COLUMNS]
+    changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    return kept.select(
+        *NATURAL_KEY, F.row_number().over(in_order).alias("version_no"), *NON_KEY_COLUMNS, "deleted",
+        changed.alias("changed"), F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_order).alias("valid_to"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.plans.matches import prepare_matches, team_stats
+from pitchside.schema import MATCHES_COLUMNS
 from pitchside.sources.feed_csv import malformed_lines, read_matches_csv
 
 
@@ -21,3 +22,10 @@ def process_feed(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict
     stored = spark.read.parquet(f"{output_dir}/matches")
     team_stats(stored).write.mode("overwrite").parquet(f"{output_dir}/team_stats")
     return {"team_stats": spark.read.parquet(f"{output_dir}/team_stats")}
+
+
+def load_matches(lines: DataFrame) -> DataFrame:
+    """Cleaned matches of CSV lines, one per well-formed line with season and matchday, with the raw ``attendance``."""
+    matches = prepare_matches(read_matches_csv(lines), distinct_rows=True)
+    at = MATCHES_COLUMNS.index("id")
+    return matches.select(*MATCHES_COLUMNS[:at], "attendance", *MATCHES_COLUMNS[at:])

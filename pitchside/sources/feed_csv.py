@@ -1,7 +1,7 @@
 """Raw CSV feed files: splitting lines into fields, binding them by header, validating files.
 
 Input is a table of lines (``file_name``, ``line_no``, ``line``), the form in
-which feed files are landed; ``lines_from_text_files`` builds it from files.
+which feed files are landed; ``lines_from_path`` builds it from files.
 Each file's line 1 is its header and binds columns by name, so files may order
 their columns differently and add columns of their own.
 
@@ -13,7 +13,7 @@ single regular-expression scan on the JVM; a line whose fields do not cover it
 exactly (an unclosed quote, text after a closing quote) is malformed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.schema import MATCH_COLUMNS
@@ -46,12 +46,20 @@ def split_fields(line: Column) -> Column:
     return F.when(F.array_join(pieces, "") == line, decoded)
 
 
-def lines_from_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Line table (file_name, line_no, line) of text files; each file is read whole by one task."""
-    files = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("file_name"), "value")
-    return files.select(
-        "file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+def lines_from_path(spark: SparkSession, path: str) -> DataFrame:
+    """Line table (file_name, line_no, line) of the text file at ``path``, or of all files in that folder.
+
+    Spark splits large files among tasks. A line's number is its place in its
+    split plus the lines of the file's earlier splits.
+    """
+    read = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = read.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines")).select(
+        "file_name", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return read.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def _classified(lines: DataFrame) -> DataFrame:
@@ -86,10 +94,11 @@ def check_headers(lines: DataFrame, show: int = 20) -> None:
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", missing_columns(F.split(strip_carriage_return(F.col("line")), ",")).alias("missing")
     )
-    bad = headers.where(F.size("missing") > 0).limit(show).collect()
-    if bad:
-        listed = "; ".join(f"{r.file_name} lacks columns: {', '.join(r.missing)}" for r in bad)
-        raise ValueError(f"feed files lack match columns: {listed}")
+    bad = headers.where(F.size("missing") > 0)
+    first = bad.limit(show).collect()
+    if first:
+        listed = "; ".join(f"{r.file_name} lacks columns: {', '.join(r.missing)}" for r in first)
+        raise ValueError(f"{bad.count()} feed files lack match columns: {listed}")
 
 
 def read_matches_csv(lines: DataFrame) -> DataFrame:

@@ -104,8 +104,8 @@ def test_text_files_round_trip(spark, data_dir, scratch):
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
         paths.append((name, path))
-    read = feed_csv.lines_from_text_files(spark, [p for _, p in paths])
-    by_path = {f"file://{p}": n for n, p in paths}
+    read = feed_csv.lines_from_path(spark, scratch)
+    by_path = {f"file:{p}": n for n, p in paths}
     got = sorted(
         (tuple(r)[:-2] + (by_path[r.file_name], r.line_no) for r in feed_csv.read_matches_csv(read).collect()), key=repr
     )
@@ -140,3 +140,29 @@ def test_file_validation_matches_plain_reading(spark, data_dir):
                               kinds["data"], kinds["blank"], kinds["header"], kinds["bad"])
         got = {r.file_name: tuple(r)[1:] for r in feed_csv.feed_file_validation(lines).collect()}
         assert got == expected
+
+
+def test_large_file_is_split_and_loaded(spark, scratch):
+    from pitchside.plans.batch import load_matches
+
+    columns = [*reversed(MATCH_COLUMNS), "attendance"]
+    value = {"season": "liga-2016-2017", "competition_day": "1", "goals_home": "2", "date": "01.02.2017", "time": "15:00"}
+    with open(os.path.join(scratch, "a.csv"), "w", newline="") as f:
+        f.write(",".join(columns) + "\r\n\n")
+        f.writelines(",".join({**value, "attendance": str(i)}.get(c, "") for c in columns) + "\r\n" for i in range(2000))
+    with open(os.path.join(scratch, "b.csv"), "w", newline="") as f:
+        f.write(",".join(MATCH_COLUMNS) + "\nliga-2016-2017,1" + "," * 10 + "\nopen,\"x\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = feed_csv.lines_from_path(spark, scratch)
+        numbers = [r.line_no for r in lines.where("file_name LIKE '%a.csv'").collect()]
+        assert sorted(numbers) == list(range(1, 2003))
+        found = load_matches(lines).collect()
+        assert [(r.file_name[-5:], r.line_no) for r in feed_csv.malformed_lines(lines).collect()] == [("b.csv", 3)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(r.attendance or "" for r in found) == sorted(["", *map(str, range(2000))])
+    assert len({r.id for r in found}) == 2001 and {str(r.date) for r in found} == {"2017-02-01 15:00:00"}
+    one = feed_csv.lines_from_path(spark, os.path.join(scratch, "b.csv"))
+    assert one.count() == 3

@@ -66,3 +66,11 @@ def test_null_payload(spark):
     r = df.select(payloads.repair_quotes(F.col("t")).alias("r"))
     row = r.select("r", payloads.stat_map(F.col("r"), payloads.parse_object(F.col("r"))).alias("m")).first()
     assert row.r is None and row.m == {}
+
+
+def test_numbers_keep_their_text(spark):
+    text = '{"a": 1.20, "b":1e5, "c": "x: 3.10", "d": {"e": [1, {"f": "}"}]}, "g": -0, "h": 007.5e}'
+    good = text.replace("007.5e", "12")
+    got = _run(spark, [text, good, '{"a": 1.2.3}'])
+    assert got[text].m == {} and got['{"a": 1.2.3}'].m == {}
+    assert got[good].m == {"a": "1.20", "b": "1e5", "c": "x: 3.10", "d": '{"e":[1,{"f":"}"}]}', "g": "-0", "h": "12"}

@@ -2,7 +2,10 @@
 
 from datetime import datetime
 
-from pitchside.operators.records import apply_match_updates, dedupe_feed_rows, latest_match_records, rejected_updates
+from pitchside.operators.records import (
+    apply_match_updates, dedupe_feed_rows, latest_match_records, match_version_history, rejected_updates,
+)
+from pitchside.schema import FEED_COLUMNS, MATCH_COLUMNS
 from tests.feed_rows import feed_frame
 
 T1, T2, T3 = datetime(2017, 1, 1), datetime(2017, 1, 2), datetime(2017, 1, 3)
@@ -77,3 +80,20 @@ def test_latest_records_up_to_a_column_keep_its_values(spark, data_dir):
     whole, part = latest_match_records(feed), latest_match_records(feed, "goals_away")
     assert part.columns == whole.columns and part.where("local IS NOT NULL OR events IS NOT NULL").isEmpty()
     assert part.select(key).exceptAll(whole.select(key)).isEmpty() and whole.select(key).exceptAll(part.select(key)).isEmpty()
+
+
+def test_version_history(spark):
+    day = lambda n: datetime(2020, 1, n)
+    key = {"season": "s", "competition_day": "1", "team_home": "A", "team_away": None}
+    feed = [{**key, "goals_home": g, "source_file": f, "received_at": day(d)}
+            for g, f, d in [("1", "f1", 1), ("1", "f1", 1), ("1", "f2", 2), ("2", "f3", 3), ("3", "f2", 3)]]
+    updates = [{**key, "update_id": i, "op": op, "received_at": day(d), "goals_home": g}
+               for i, op, d, g in [(2, "delete", 3, "9"), (1, "UPSERT ", 3, "4"), (3, None, 4, "5"), (4, "upsert", 5, "6")]]
+    types = lambda names: ", ".join(f"{c} {'timestamp' if c == 'received_at' else 'bigint' if c == 'update_id' else 'string'}" for c in names)
+    names = [*MATCH_COLUMNS, "update_id", "op", "received_at"]
+    found = match_version_history(
+        spark.createDataFrame([tuple(r.get(c) for c in FEED_COLUMNS) for r in feed], types(FEED_COLUMNS)),
+        spark.createDataFrame([tuple(r.get(c) for c in names) for r in updates], types(names))).orderBy("version_no").collect()
+    assert [(r.version_no, r.goals_home, r.deleted, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found] == [
+        (1, "1", False, 1, 3), (2, "3", False, 3, 3), (3, "2", False, 3, 3), (4, "4", False, 3, 3), (5, None, True, 3, 5), (6, "6", False, 5, None)]
+    assert [r.changed for r in found] == [[]] + [["goals_home"]] * 5
