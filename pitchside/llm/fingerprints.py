@@ -34,15 +34,21 @@ def _check(digest: Column) -> Column:
 
 def fingerprint(digests: Column, cells: int = 4) -> Column:
     """The table of three times ``cells`` cells as text: per cell count, digests and check values in hexadecimal."""
+    placed = F.transform(digests, lambda d: F.struct(
+        d.alias("key"), _check(d).alias("check"), *[_cell(d, t, F.lit(cells)).alias(f"place{t}") for t in range(TABLES)]))
 
-    def cell(number: Column) -> Column:
-        table = F.floor(number / cells)
-        inside = F.filter(digests, lambda d: F.pmod(F.xxhash64(table.cast("int"), d), F.lit(cells)) + table * cells == number)
-        keys = F.aggregate(inside, F.lit(0), lambda a, d: a.bitwiseXOR(d))
-        checks = F.aggregate(inside, F.lit(0), lambda a, d: a.bitwiseXOR(_check(d)))
-        return F.concat_ws(".", F.hex(F.size(inside)), F.right(F.hex(keys), F.lit(8)), F.right(F.hex(checks), F.lit(8)))
+    def cell(items: Column, number: int) -> Column:
+        inside = F.filter(items, lambda i: i[f"place{number // cells}"] == number)
+        empty = F.struct(F.lit(0).alias("n"), F.lit(0).alias("keys"), F.lit(0).alias("checks"))
+        add = lambda a, i: F.struct(
+            (a["n"] + 1).alias("n"), a["keys"].bitwiseXOR(i["key"]).alias("keys"), a["checks"].bitwiseXOR(i["check"]).alias("checks"))
+        as_text = lambda a: F.concat_ws(
+            ".", F.hex(a["n"]), F.right(F.hex(a["keys"]), F.lit(8)), F.right(F.hex(a["checks"]), F.lit(8)))
+        return F.aggregate(inside, empty, add, as_text)
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TABLES * cells - 1)), cell), "-")
+    # as the argument of a lambda, the places are worked out once for all cells
+    table = lambda items: F.concat_ws("-", *[cell(items, number) for number in range(TABLES * cells)])
+    return F.transform(F.array(placed), table)[0]
 
 
 def _peeled(pairs: DataFrame, steps: int) -> DataFrame:
@@ -132,7 +138,8 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("pair")).checkpoint()
     near_edited = likeness(prints.select("pair", F.col("own").alias("first"), F.col("later").alias("second")))
     others = prints.select(F.col("number").alias("following"), F.col("own").alias("second")).dropDuplicates(["following"])
-    near_next = likeness(prints.select("pair", "following", F.col("own").alias("first")).join(others, "following").drop("following"))
+    neighbours = prints.select("pair", "following", F.col("own").alias("first")).join(others, "following").drop("following")
+    near_next = likeness(neighbours.checkpoint())
     return (
         prints.join(near_edited.withColumnRenamed("likeness", "near_edited"), "pair")
         .join(near_next.withColumnRenamed("likeness", "near_next"), "pair")
