@@ -357,6 +357,12 @@ def team_name_variants_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.team_name_variants(_feed(spark, folder))
 
 
+def unify_team_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current match records under one spelling per club; also writes the table of names and spellings."""
+    feed = _feed(spark, folder)
+    return quality.unify_team_names(feed, _store(spark, quality.club_spellings(feed), "club_spellings", folder))
+
+
 def heavy_hitter_teams_job(spark: SparkSession, folder: str) -> DataFrame:
     """Team names making up at least ``share`` of all team-name occurrences, with their counts."""
     return quality.heavy_hitter_teams(_feed(spark, folder))
@@ -520,11 +526,19 @@ def goals_poisson_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return goals_poisson_model(_home(spark, folder, SCORES))
 
 
+def prematch_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every current match with both teams' records from earlier matches only."""
+    from pitchside.plans.outcomes import prematch_features
+
+    return prematch_features(_current(spark, folder))
+
+
 def match_outcome_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for matches of the last ``held_out_seasons`` seasons from a model trained on earlier ones."""
     from pitchside.plans.outcomes import match_outcome_model
 
-    return match_outcome_model(_results(spark, folder))
+    # training reads the features several times
+    return match_outcome_model(_store(spark, prematch_features_job(spark, folder), "prematch_features", folder))
 
 
 # --- lineups, events, samples, ingestion -----------------------------------------------------

@@ -15,6 +15,7 @@ from pitchside.functions.numbers import integer_part
 from pitchside.functions.seasons import season_parts
 from pitchside.operators.cleaning import payload_outcome
 from pitchside.operators.keys import COPIES, count_copies
+from pitchside.operators.records import NON_KEY_COLUMNS, latest_match_records
 from pitchside.schema import FEED_COLUMNS, NATURAL_KEY
 
 REASONS = [
@@ -199,6 +200,34 @@ def team_name_variants(feed: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
+def club_spellings(feed: DataFrame) -> DataFrame:
+    """Every raw team ``name`` with its club's ``spelling``.
+
+    Names with the same normal form are one club. It is spelled the way that
+    occurs most often, the least in binary order among equals.
+    """
+    counted = _team_names(feed).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    normal = counted.select("name", "n", normal_name(F.col("name")).alias("normal_name"))
+    best = normal.groupBy("normal_name").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("spelling"))
+    return normal.join(best, "normal_name").select("name", "spelling")
+
+
+def unify_team_names(feed: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Current match records under one spelling per club, with the number of team pairs ``merged`` into each.
+
+    ``spellings`` has each raw ``name`` once with its ``spelling``; null names
+    stay null. The latest version per raw key is taken first. It holds each raw
+    pair of names once, and re-sends need not pass through the joins.
+    """
+    renamed = latest_match_records(feed)
+    for side in ("team_home", "team_away"):
+        clubs = spellings.select(F.col("name").alias(side), F.col("spelling").alias("_spelling"))
+        renamed = renamed.join(clubs, side, "left").withColumn(side, F.col("_spelling")).drop("_spelling")
+    version = F.struct("received_at", "source_file", *NON_KEY_COLUMNS)
+    latest = renamed.groupBy(*NATURAL_KEY).agg(F.max(version).alias("_latest"), F.count(F.lit(1)).alias("merged"))
+    return latest.select(*NATURAL_KEY, "_latest.*", "merged").select(*FEED_COLUMNS, "merged")
+
+
 def heavy_hitter_teams(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Team names making up at least ``share`` of all team-name occurrences, with their counts.
 
