@@ -32,23 +32,44 @@ def _check(digest: Column) -> Column:
     return F.hash(F.lit("check"), digest)
 
 
-def fingerprint(digests: Column, cells: int = 4) -> Column:
-    """The table of three times ``cells`` cells as text: per cell count, digests and check values in hexadecimal."""
-    placed = F.transform(digests, lambda d: F.struct(
-        d.alias("key"), _check(d).alias("check"), *[_cell(d, t, F.lit(cells)).alias(f"place{t}") for t in range(TABLES)]))
+def table_cells(passages: Column) -> Column:
+    """Cells in each of the three tables for a text with so many passages: 16, doubled for as long as a cell has over 2.25 passages.
 
-    def cell(items: Column, number: int) -> Column:
-        inside = F.filter(items, lambda i: i[f"place{number // cells}"] == number)
-        empty = F.struct(F.lit(0).alias("n"), F.lit(0).alias("keys"), F.lit(0).alias("checks"))
-        add = lambda a, i: F.struct(
-            (a["n"] + 1).alias("n"), a["keys"].bitwiseXOR(i["key"]).alias("keys"), a["checks"].bitwiseXOR(i["check"]).alias("checks"))
-        as_text = lambda a: F.concat_ws(
-            ".", F.hex(a["n"]), F.right(F.hex(a["keys"]), F.lit(8)), F.right(F.hex(a["checks"]), F.lit(8)))
-        return F.aggregate(inside, empty, add, as_text)
+    That is room for every third passage to change. A table folds to a smaller
+    size by adding up the cells whose numbers leave the same remainder, so the
+    fingerprints of a short and a long text can be subtracted too.
+    """
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2(passages / 36)))
+    return (16 * F.pow(F.lit(2), doublings)).cast("int")
+
+
+def fingerprints(pairs: DataFrame) -> DataFrame:
+    """The tables of both texts of every ``pair``: per cell count, digests and check values in hexadecimal.
 
-    # as the argument of a lambda, the places are worked out once for all cells
-    table = lambda items: F.concat_ws("-", *[cell(items, number) for number in range(TABLES * cells)])
-    return F.transform(F.array(placed), table)[0]
+    ``pairs`` is as for ``likeness``. Returns ``pair`` and the three tables, one
+    after the other, of its ``first`` and ``second`` digests.
+    """
+    nothing = F.array(F.lit(None).cast("int"))
+    side = lambda number, digests: F.struct(
+        F.lit(number).alias("side"), table_cells(F.size(digests)).alias("cells"), F.concat(digests, nothing).alias("keys"))
+    texts = _spread(pairs).select("pair", F.inline(F.array(side(0, "first"), side(1, "second"))))
+    items = texts.select("pair", "side", "cells", F.explode("keys").alias("key"))
+    # the item without a digest stands for every cell, so that empty ones are listed too
+    key, cells = F.col("key"), F.col("cells")
+    places = F.when(key.isNull(), F.sequence(F.lit(0), TABLES * cells - 1)).otherwise(F.array(*[_cell(key, t, cells) for t in range(TABLES)]))
+    filled = items.select(
+        "pair", "side", F.explode(places).alias("cell"), F.when(key.isNull(), 0).otherwise(1).alias("n"),
+        F.coalesce(key, F.lit(0)).alias("keys"), F.when(key.isNull(), 0).otherwise(_check(key)).alias("checks"))
+    table = filled.groupBy("pair", "side", "cell").agg(F.sum("n").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks"))
+    digits = F.concat_ws(".", F.hex("n"), F.right(F.hex("keys"), F.lit(8)), F.right(F.hex("checks"), F.lit(8)))
+    listed = lambda number: F.array_join(
+        F.sort_array(F.collect_list(F.when(F.col("side") == number, F.struct("cell", digits.alias("digits")))))["digits"], "-")
+    return table.groupBy("pair").agg(listed(0).alias("first"), listed(1).alias("second"))
+
+
+def _spread(pairs: DataFrame) -> DataFrame:
+    """Each pair's rows in one partition; its digests take several times their size as cells, so pairs are spread thin."""
+    return pairs.repartition(4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pair")
 
 
 def _peeled(pairs: DataFrame, steps: int) -> DataFrame:
@@ -60,9 +81,7 @@ def _peeled(pairs: DataFrame, steps: int) -> DataFrame:
     """
     signed = lambda column, sign: F.transform(column, lambda d: F.struct(d.alias("key"), F.lit(sign).alias("n")))
     nothing = F.array(F.struct(F.lit(None).cast("int").alias("key"), F.lit(0).alias("n")))
-    # a pair's digests take several times their size as cells, so they are spread thin
-    parts = 4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    items = pairs.repartition(parts, "pair").select(
+    items = _spread(pairs).select(
         "pair", "cells", "total", F.explode(F.concat(signed("first", 1), signed("second", -1), nothing)).alias("item"))
     key = F.col("item.key")
     places = F.when(key.isNull(), F.array(F.lit(-1))).otherwise(F.array(*[_cell(key, t, F.col("cells")) for t in range(TABLES)]))
@@ -101,20 +120,22 @@ def likeness(pairs: DataFrame, steps: int = 15, broadcast_pairs: int = 1_000_000
     ``pairs`` has a unique long ``pair`` and the digests of both texts in
     ``first`` and ``second``; it is read again for every try, so it must not
     change. Returns ``pair`` and ``likeness``; two texts without passages are
-    alike. Tables begin with 5/3 as many cells as both texts have passages.
-    Where peeling fails, the pair is tried again with tables three times as
-    large, until none is left.
+    alike. The first try subtracts the tables of the two fingerprints, folded to
+    the smaller size. Where peeling fails, the pair is tried again with 5/3 as
+    many cells as both texts have passages, then with tables three times as
+    large each time, until none is left.
     """
     checkpoint_dir(pairs.sparkSession)
     total = F.size("first") + F.size("second")
-    sized = pairs.withColumn("total", total).withColumn("cells", F.greatest(F.lit(8), F.ceil(total * 5 / 9).cast("int")))
-    tried = _peeled(sized, steps).checkpoint()
+    stored = F.least(table_cells(F.size("first")), table_cells(F.size("second")))
+    sized = pairs.withColumn("total", total)
+    tried = _peeled(sized.withColumn("cells", stored), steps).checkpoint()
     results = tried.where("difference IS NOT NULL")
-    factor = 1
+    larger, factor = F.greatest(F.lit(24), F.ceil(total * 5 / 9).cast("int")), 1
     while failures := (failed := tried.where("difference IS NULL").select("pair")).count():
-        factor *= 3
         again = sized.join(F.broadcast(failed) if failures <= broadcast_pairs else failed, "pair", "left_semi")
-        tried = _peeled(again.withColumn("cells", F.col("cells") * factor), steps).checkpoint()
+        tried = _peeled(again.withColumn("cells", larger * factor), steps).checkpoint()
+        factor *= 3
         results = results.union(tried.where("difference IS NOT NULL"))
     shared = (F.col("total") - F.col("difference")) / (F.col("total") + F.col("difference"))
     return results.select("pair", F.when(F.col("total") == 0, 1.0).otherwise(shared).alias("likeness"))
@@ -136,13 +157,15 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
         "doc_id", "number", "following", F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         passage_digests(text).alias("own"), passage_digests(edited).alias("later"),
         F.monotonically_increasing_id().alias("pair")).checkpoint()
-    near_edited = likeness(prints.select("pair", F.col("own").alias("first"), F.col("later").alias("second")))
+    versions_of = prints.select("pair", F.col("own").alias("first"), F.col("later").alias("second"))
+    near_edited = likeness(versions_of)
     others = prints.select(F.col("number").alias("following"), F.col("own").alias("second")).dropDuplicates(["following"])
     neighbours = prints.select("pair", "following", F.col("own").alias("first")).join(others, "following").drop("following")
     near_next = likeness(neighbours.checkpoint())
     return (
-        prints.join(near_edited.withColumnRenamed("likeness", "near_edited"), "pair")
+        prints.drop("own", "later").join(near_edited.withColumnRenamed("likeness", "near_edited"), "pair")
         .join(near_next.withColumnRenamed("likeness", "near_next"), "pair")
-        .select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                fingerprint(F.col("later")).alias("edited_fingerprint"), "near_edited", "near_next")
+        .join(fingerprints(versions_of), "pair")
+        .select("doc_id", "n_chars", "edited_sha256", F.col("first").alias("fingerprint"),
+                F.col("second").alias("edited_fingerprint"), "near_edited", "near_next")
     )

@@ -153,6 +153,47 @@ def test_fingerprints_of_versions(spark):
     assert len({r["fingerprint"] for r in found if r["doc_id"] != 1}) == 1
 
 
+def test_stored_fingerprints_give_the_changed_passages(spark):
+    pick = random.Random(5)
+    number = lambda: pick.randrange(-2**31, 2**31)
+    texts = []
+    for n in [3, 26, 26, 70, 300, 2000]:
+        base = [number() for _ in range(n)]
+        texts.append((base, base[: n - n // 3] + [number() for _ in range(n // 3)]))
+    full = [number() for _ in range(36)]
+    texts.append((full, full + [number() for _ in range(5)]))  # tables of different sizes
+    frame = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "pair long, first array<int>, second array<int>")
+    stored = fingerprints.fingerprints(frame).collect()
+    assert len(stored) == len(texts)
+
+    def folded(text, size):
+        cells = [[int(v, 16) for v in c.split(".")] for c in text.split("-")]
+        result = [[0, 0, 0] for _ in range(3 * size)]
+        for i, (n, keys, checks) in enumerate(cells):
+            table, place = divmod(i, len(cells) // 3)
+            cell = result[table * size + place % size]
+            cell[:] = cell[0] + n, cell[1] ^ keys, cell[2] ^ checks
+        return result
+
+    for pair, *prints in stored:
+        first, second = texts[pair]
+        size = min(p.count("-") + 1 for p in prints) // 3
+        left = [[a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]] for a, b in zip(*[folded(p, size) for p in prints])]
+        changed = {d % 2**32 for d in set(first) ^ set(second)}
+        # a cell with a single digest gives it away; its other cells have the same value once nothing else is in them
+        found, known = set(), {}
+        keys = spark.createDataFrame([(d,) for d in set(first) ^ set(second)], "d int")
+        places = [fingerprints._cell(F.col("d"), t, F.lit(size)) for t in range(3)]
+        for d, check, *cells in keys.select("d", fingerprints._check(F.col("d")), *places).collect():
+            known[d % 2**32, check % 2**32] = cells
+        while single := [(c[0], c[1], c[2]) for c in left if abs(c[0]) == 1 and (c[1], c[2]) in known]:
+            n, key, check = single[0]
+            found.add(key)
+            for cell in known[key, check]:
+                left[cell] = [left[cell][0] - n, left[cell][1] ^ key, left[cell][2] ^ check]
+        assert found == changed and not any(map(any, left))
+
+
 def test_toxicity_learns_stems_and_leaves_clean_texts(spark):
     # "grumf" stands for an insult, made up for this test
     texts = [(i, sentence(i, 40) + (f" grumf{sentence(i, 1)}" * 3 if i % 2 else "")) for i in range(200)] + [(200, None), (201, ""), (None, "x")]
