@@ -111,15 +111,19 @@ class ToxicityModel:
         self.words, self.margin = words, margin
         self.threshold, self.sharpness = 0.15, 30.0
 
-    def fit_threshold(self, texts: list[str], toxic: list[int]) -> None:
-        """Take the threshold that separates these labelled texts best (highest F1)."""
-        if not any(toxic) or all(toxic):
+    def fit_threshold(self, evidence: np.ndarray, toxic: np.ndarray, totals: dict[int, int]) -> None:
+        """Take the threshold that separates labelled texts best (highest F1) where the classes are as large as ``totals``.
+
+        The texts given may be a sample with another mix: each class counts as
+        much as it has labelled documents in all.
+        """
+        if not toxic.any() or toxic.all():
             return
-        cache: dict[str, float] = {}
-        evidence, labels = np.array([self.evidence(t, cache) for t in texts]), np.array(toxic)
+        share = [totals[c] / (toxic == c).sum() for c in (0, 1)]
         order = np.argsort(-evidence, kind="stable")
-        hits = np.cumsum(labels[order])
-        f1 = 2 * hits / (np.arange(1, len(hits) + 1) + labels.sum())
+        weights = np.where(toxic == 1, share[1], share[0])[order]
+        hits = np.cumsum(weights * toxic[order])
+        f1 = 2 * hits / (np.cumsum(weights) + hits[-1])
         # a threshold stands between two different values
         ends = np.append(np.diff(evidence[order]) < 0, True)
         best = int(np.argmax(np.where(ends, f1, 0)))
@@ -148,7 +152,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, ord
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). The
     sample takes the labelled documents with the smallest hash of their id, so
-    it does not depend on the layout. A fifth of them sets the threshold.
+    it does not depend on the layout. A fifth of them sets the threshold, for the
+    mix of classes among all labelled documents.
     Without both classes, every text scores below 0.5.
     """
     label = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -168,7 +173,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, ord
         return ToxicityModel(WordModels({}, {}, order))
     model = ToxicityModel(WordModels(counts[1], counts[0], order))
     held = rows[rows["held"]]
-    model.fit_threshold(held["text"].tolist(), held["toxic"].astype(int).tolist())
+    known: dict[str, float] = {}
+    evidence = np.array([model.evidence(text, known) for text in held["text"]])
+    totals = {r["toxic"]: r["count"] for r in label.groupBy("toxic").count().collect()}
+    model.fit_threshold(evidence, held["toxic"].to_numpy(int), totals)
     return model
 
 

@@ -207,6 +207,16 @@ def test_toxicity_learns_stems_and_leaves_clean_texts(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 203
 
 
+def test_toxicity_threshold_is_for_the_real_mix():
+    evidence, toxic = np.array([5.0] * 5 + [1.0] * 8 + [0.0] * 7), np.array([1] * 10 + [0] * 10)
+    model = toxicity.ToxicityModel(None)
+    model.fit_threshold(evidence, toxic, {0: 10, 1: 10})
+    assert model.threshold == 0.5
+    # the same sample, taken where nine of ten texts are ordinary: the three false alarms stand for many
+    model.fit_threshold(evidence, toxic, {0: 900, 1: 100})
+    assert model.threshold == 3.0
+
+
 def test_packing_places_every_token_once(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     found = rows_of(packing.pack_documents(docs, capacity=64))
