@@ -1,8 +1,8 @@
 """Toxicity scores from two Kneser-Ney models of words, one of toxic and one of ordinary documents."""
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 START, END = "\x02", "\x03"
 
 
+def windows(word: str, order: int) -> Iterable[str]:
+    """Each character of a word, its end included, with up to ``order`` characters before it."""
+    marked = START + word + END
+    return (marked[max(0, i - order) : i + 1] for i in range(1, len(marked)))
+
+
 class WordModels:
     """Log-likelihood ratio of a word under a toxic and an ordinary character model.
 
@@ -20,15 +26,16 @@ class WordModels:
     its own class. Below it both back off to the same distribution, from how
     many different characters precede a sequence in either class. So a rare
     word, for which both back off, says little, while inflected forms of a
-    toxic stem still count.
+    toxic stem still count. ``toxic`` and ``ordinary`` count the ``windows`` of
+    all words of a class.
     """
 
     discount = 0.75
 
     def __init__(self, toxic: dict[str, int], ordinary: dict[str, int], order: int = 5):
         self.order = order
-        counts = [self._grams(toxic), self._grams(ordinary)]
-        seen = set(counts[0]) | set(counts[1])
+        counts = [toxic, ordinary]
+        seen = toxic.keys() | ordinary.keys()
         shared = _SharedBackoff(seen, self.discount)
         totals = [Counter(), Counter()]
         kinds = [Counter(), Counter()]
@@ -42,7 +49,7 @@ class WordModels:
             context = gram[:-1]
             if context not in weights[side]:
                 return lower
-            return max(counts[side][gram] - self.discount, 0) / totals[side][context] + weights[side][context] * lower
+            return max(counts[side].get(gram, 0) - self.discount, 0) / totals[side][context] + weights[side][context] * lower
 
         self.by_gram = {}
         for gram in seen:
@@ -51,35 +58,24 @@ class WordModels:
         # after a known context, an unseen character differs only by the weight of the shared backoff
         self.by_context = {c: math.log(weights[0].get(c, 1) / weights[1].get(c, 1)) for c in set(weights[0]) | set(weights[1])}
 
-    def _windows(self, word: str) -> Iterable[str]:
-        marked = START + word + END
-        return (marked[max(0, i - self.order) : i + 1] for i in range(1, len(marked)))
-
-    def _grams(self, words: dict[str, int]) -> Counter:
-        grams = Counter()
-        for word, n in words.items():
-            for gram in self._windows(word):
-                grams[gram] += n
-        return grams
-
     def ratio(self, word: str) -> float:
         """How much likelier the word is in toxic documents, as a logarithm."""
-        return sum(self.by_gram[g] if g in self.by_gram else self.by_context.get(g[:-1], 0.0) for g in self._windows(word))
+        return sum(self.by_gram[g] if g in self.by_gram else self.by_context.get(g[:-1], 0.0) for g in windows(word, self.order))
 
 
 class _SharedBackoff:
     """Lower orders: probability of a sequence's last character, from how many characters precede the sequence."""
 
     def __init__(self, grams: set[str], discount: float, alphabet: int = 300):
-        before = defaultdict(set)
+        # no sequence seen is the end of another one, so each is met once and its first character is a new one
+        self.kinds: dict[str, int] = {}
         waiting = list(grams)
         while waiting:
             gram = waiting.pop()
             if len(gram) > 1:
-                if gram[1:] not in before:
+                if gram[1:] not in self.kinds:
                     waiting.append(gram[1:])
-                before[gram[1:]].add(gram[0])
-        self.kinds = {gram: len(found) for gram, found in before.items()}
+                self.kinds[gram[1:]] = self.kinds.get(gram[1:], 0) + 1
         self.total, self.distinct = Counter(), Counter()
         for gram, n in self.kinds.items():
             self.total[gram[:-1]] += n
@@ -147,41 +143,73 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, distance))))
 
 
+def count_windows(texts: DataFrame, order: int, remembered: int = 100_000) -> DataFrame:
+    """How often each of the ``windows`` of all words stands in toxic and in ordinary texts.
+
+    ``texts`` has ``text`` and ``toxic``. Returns ``gram``, ``in_toxic`` and
+    ``in_ordinary``. A task holds about ``remembered`` different words at a time.
+    """
+
+    def table(words: list[Counter]) -> pd.DataFrame:
+        grams = [Counter(), Counter()]
+        for found, counts in zip(grams, words):
+            for word, n in counts.items():
+                for gram in windows(word, order):
+                    found[gram] += n
+        seen = list(grams[0].keys() | grams[1].keys())
+        return pd.DataFrame({"gram": seen, "in_toxic": [grams[1][g] for g in seen], "in_ordinary": [grams[0][g] for g in seen]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = [Counter(), Counter()]
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words[int(toxic)].update((text or "").lower().split())
+                if len(words[0]) + len(words[1]) > remembered:
+                    yield table(words)
+                    words = [Counter(), Counter()]
+        if any(words):
+            yield table(words)
+
+    parts = texts.select("text", "toxic").mapInPandas(count, "gram string, in_toxic long, in_ordinary long")
+    return parts.groupBy("gram").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_ordinary").alias("in_ordinary"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, order: int = 5) -> ToxicityModel:
-    """Fit the models on labelled documents, at most ``per_class`` of each class for the counts and as many for the threshold.
+    """Fit the models on all labelled documents but a fifth, which sets the threshold.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). The
-    sample takes the labelled documents with the smallest hash of their id, so
-    it does not depend on the layout. A fifth of them sets the threshold, for the
-    mix of classes among all labelled documents.
+    threshold is set on at most ``per_class`` documents of each class, those with
+    the smallest hash of their id, so it does not depend on the layout. It is
+    for the mix of classes among all labelled documents. Texts stay on the
+    executors; the counts and the evidence in the sample come to the driver.
     Without both classes, every text scores below 0.5.
     """
     label = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    pick = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(5)) == 0
-    order_key = F.xxhash64(F.lit("sample"), "doc_id")
-    chosen = None
-    for toxic in (0, 1):
-        for held in (False, True):
-            part = label.where((F.col("toxic") == toxic) & (pick == held)).orderBy(order_key, "doc_id").limit(per_class)
-            part = part.withColumn("held", F.lit(held))
-            chosen = part if chosen is None else chosen.union(part)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "held").toPandas()
-    counts = {0: Counter(), 1: Counter()}
-    for text, toxic in rows.loc[~rows["held"], ["text", "toxic"]].itertuples(index=False):
-        counts[int(toxic)].update((text or "").lower().split())
-    if not counts[0] or not counts[1]:
+    held = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(5)) == 0
+    texts = docs.select("doc_id", "text")
+    grams = count_windows(texts.join(label.where(~held), "doc_id"), order).toPandas()
+    toxic, ordinary = (
+        dict(zip(grams["gram"][grams[c] > 0], grams[c][grams[c] > 0].tolist())) for c in ("in_toxic", "in_ordinary"))
+    del grams
+    if not toxic or not ordinary:
         return ToxicityModel(WordModels({}, {}, order))
-    model = ToxicityModel(WordModels(counts[1], counts[0], order))
-    held = rows[rows["held"]]
-    known: dict[str, float] = {}
-    evidence = np.array([model.evidence(text, known) for text in held["text"]])
+    model = ToxicityModel(WordModels(toxic, ordinary, order))
+    first = [
+        label.where(held & (F.col("toxic") == c)).orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
+    sample = texts.join(F.broadcast(first[0].union(first[1])), "doc_id")
+    rows = sample.select("toxic", per_text(model, ToxicityModel.evidence, F.col("text"), docs).alias("evidence")).toPandas()
     totals = {r["toxic"]: r["count"] for r in label.groupBy("toxic").count().collect()}
-    model.fit_threshold(evidence, held["toxic"].to_numpy(int), totals)
+    model.fit_threshold(rows["evidence"].to_numpy(float), rows["toxic"].to_numpy(int), totals)
     return model
 
 
-def toxicity_score(model: ToxicityModel, text: Column, docs: DataFrame, remembered: int = 100_000) -> Column:
+def toxicity_score(model: ToxicityModel, text: Column, docs: DataFrame) -> Column:
     """Score column of whole texts; null and empty texts have no evidence and score near 0."""
+    return per_text(model, ToxicityModel.score, text, docs)
+
+
+def per_text(model: ToxicityModel, measure: Callable, text: Column, docs: DataFrame, remembered: int = 100_000) -> Column:
+    """Column of a ``measure`` of the model, its score or its evidence, for each text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -189,7 +217,7 @@ def toxicity_score(model: ToxicityModel, text: Column, docs: DataFrame, remember
         for texts in batches:
             scores = []
             for text in texts:
-                scores.append(shared.value.score(text, known))
+                scores.append(measure(shared.value, text, known))
                 if len(known) > remembered:
                     known.clear()
             yield pd.Series(scores, dtype="float64")

@@ -207,6 +207,21 @@ def test_toxicity_learns_stems_and_leaves_clean_texts(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 203
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # the insults are made up for this test; each stands in a tenth of the toxic texts
+    insult = lambda i: f" {'bcdfghjklm'[i % 10] * 2}ozzik"
+    texts = [(i, sentence(i, 20) + (insult(i // 2) * 3 if i % 2 else "")) for i in range(400)]
+    docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, per_class=2)
+    assert all(model.words.ratio(insult(i).strip()) > 2 for i in range(10))
+    counted = toxicity.count_windows(docs.join(labels, "doc_id"), 5, remembered=3)
+    want = [Counter(), Counter()]
+    for i, text in texts:
+        for word in text.split():
+            want[i % 2].update(toxicity.windows(word, 5))
+    assert {r.gram: (r.in_ordinary, r.in_toxic) for r in counted.collect()} == {g: (want[0][g], want[1][g]) for g in want[0] | want[1]}
+
+
 def test_toxicity_threshold_is_for_the_real_mix():
     evidence, toxic = np.array([5.0] * 5 + [1.0] * 8 + [0.0] * 7), np.array([1] * 10 + [0] * 10)
     model = toxicity.ToxicityModel(None)
