@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import exact_dedup, mixture, packing, secrets, simhash, toxicity, url_filter, warc
+from pitchside.llm import divergence, exact_dedup, mixture, packing, search, secrets, simhash, toxicity, url_filter, warc
 from pitchside.session import shared_dir
 from pitchside.sources.tables import read_table
 
@@ -55,3 +55,13 @@ def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_dir(spark, "page_archive", uuid.uuid4().hex)
     warc.archive_pages(read_table(spark, folder, "pages"), path)
     return warc.page_records(warc.read_warc(spark, path))
+
+
+def search_benchmark_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in their words to each benchmark item, to find benchmark text in the corpus."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def audit_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source differs from the others of its language, and the terms that mark it."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))

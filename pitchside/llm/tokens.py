@@ -12,6 +12,7 @@ import os
 import sys
 from array import array
 
+import numpy as np
 import tiktoken
 
 #: Pre-token pattern of the vocabulary.
@@ -72,6 +73,10 @@ class TokenEncoder:
                 pass
         return self._encode(text)
 
+    def decode(self, ids: bytes) -> str:
+        """The text that such ids stand for."""
+        return self._encoding.decode_bytes(array("I", ids) if sys.byteorder == "little" else np.frombuffer(ids, "<u4").tolist()).decode()
+
 
 class _OpenPiece(Exception):
     """A piece begins or ends with white space, so its ids depend on its neighbours."""

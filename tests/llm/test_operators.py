@@ -232,6 +232,7 @@ def test_toxicity_threshold_is_for_the_real_mix():
     assert model.threshold == 3.0
 
 
+@pytest.mark.usefixtures("tokenizer_folder")
 def test_packing_places_every_token_once(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     found = rows_of(packing.pack_documents(docs, capacity=64))
@@ -251,6 +252,7 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+@pytest.mark.usefixtures("tokenizer_folder")
 def test_encoder_equals_the_tokenizer_library():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     encoder, pick = TokenEncoder(vocabulary_text(), remembered=50), random.Random(2)
@@ -277,6 +279,7 @@ def test_secret_scan_counts(docs):
     assert len(found) == docs.count() and {r["base_sha256"] for r in found} == {hashlib.sha256(b"").hexdigest()}
 
 
+@pytest.mark.usefixtures("tokenizer_folder")
 def test_token_trees_follow_edits():
     encoder, pick = TokenEncoder(vocabulary_text()), random.Random(1)
     for _ in range(300):
@@ -290,6 +293,7 @@ def test_token_trees_follow_edits():
             assert text == want and tree.chars[1] == len(text) and 4 * tree.tokens[1] == len(encoder.encode(text))
 
 
+@pytest.mark.usefixtures("tokenizer_folder")
 def test_edits_over_a_table(docs):
     edit = F.array(F.struct(F.lit(0).alias("start"), F.lit(2).alias("end"), F.lit("new ").alias("replacement")))
     found = rows_of(token_counts.apply_edits(token_counts.count_tokens(docs).withColumn("edits", F.when(F.col("doc_id") != 7, edit))))
