@@ -1,228 +1,192 @@
-"""Toxicity scores from two Kneser-Ney models of words, one of toxic and one of ordinary documents."""
+"""Toxicity scores from two Kneser-Ney models of characters, one of toxic and one of ordinary documents."""
 
 import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-START, END = "\x02", "\x03"
+#: Bits of a character in a sequence's number. Characters that agree in them count as one.
+BITS = 10
+DISCOUNT = 0.75
+#: What an unseen character can be, for the lowest order.
+ALPHABET = 300
 
 
-def windows(word: str, order: int) -> Iterable[str]:
-    """Each character of a word, its end included, with up to ``order`` characters before it."""
-    marked = START + word + END
-    return (marked[max(0, i - order) : i + 1] for i in range(1, len(marked)))
+def sequences(text: str | None, order: int) -> np.ndarray:
+    """Each character of a text with the ``order`` characters before it, as one number.
 
+    Case does not count, and any white space is one space. The text stands
+    between spaces.
+    """
+    plain = " " * order + " ".join((text or "").lower().split()) + " "
+    characters = np.frombuffer(plain.encode("utf-32-le"), "<u4").astype("int64") & (1 << BITS) - 1
+    found = characters[order:].copy()
+    for back in range(1, order + 1):
+        found |= characters[order - back : len(characters) - back] << BITS * back
+    return found
 
-class WordModels:
-    """Log-likelihood ratio of a word under a toxic and an ordinary character model.
 
-    Both are interpolated Kneser-Ney models over the characters of a word, with
-    up to ``order`` characters before each. Their highest order has counts of
-    its own class. Below it both back off to the same distribution, from how
-    many different characters precede a sequence in either class. So a rare
-    word, for which both back off, says little, while inflected forms of a
-    toxic stem still count. ``toxic`` and ``ordinary`` count the ``windows`` of
-    all words of a class.
-    """
+def backoff(seen: np.ndarray, order: int) -> np.ndarray:
+    """Probability of each sequence's last character by shorter contexts.
 
-    discount = 0.75
-
-    def __init__(self, toxic: dict[str, int], ordinary: dict[str, int], order: int = 5):
-        self.order = order
-        counts = [toxic, ordinary]
-        seen = toxic.keys() | ordinary.keys()
-        shared = _SharedBackoff(seen, self.discount)
-        totals = [Counter(), Counter()]
-        kinds = [Counter(), Counter()]
-        for total, kind, grams in zip(totals, kinds, counts):
-            for gram, n in grams.items():
-                total[gram[:-1]] += n
-                kind[gram[:-1]] += 1
-        weights = [{c: self.discount * kind[c] / total[c] for c in total} for kind, total in zip(kinds, totals)]
-
-        def probability(side: int, gram: str, lower: float) -> float:
-            context = gram[:-1]
-            if context not in weights[side]:
-                return lower
-            return max(counts[side].get(gram, 0) - self.discount, 0) / totals[side][context] + weights[side][context] * lower
-
-        self.by_gram = {}
-        for gram in seen:
-            lower = shared.probability(gram[1:])
-            self.by_gram[gram] = math.log(probability(0, gram, lower) / probability(1, gram, lower))
-        # after a known context, an unseen character differs only by the weight of the shared backoff
-        self.by_context = {c: math.log(weights[0].get(c, 1) / weights[1].get(c, 1)) for c in set(weights[0]) | set(weights[1])}
-
-    def ratio(self, word: str) -> float:
-        """How much likelier the word is in toxic documents, as a logarithm."""
-        return sum(self.by_gram[g] if g in self.by_gram else self.by_context.get(g[:-1], 0.0) for g in windows(word, self.order))
-
-
-class _SharedBackoff:
-    """Lower orders: probability of a sequence's last character, from how many characters precede the sequence."""
-
-    def __init__(self, grams: set[str], discount: float, alphabet: int = 300):
-        # no sequence seen is the end of another one, so each is met once and its first character is a new one
-        self.kinds: dict[str, int] = {}
-        waiting = list(grams)
-        while waiting:
-            gram = waiting.pop()
-            if len(gram) > 1:
-                if gram[1:] not in self.kinds:
-                    waiting.append(gram[1:])
-                self.kinds[gram[1:]] = self.kinds.get(gram[1:], 0) + 1
-        self.total, self.distinct = Counter(), Counter()
-        for gram, n in self.kinds.items():
-            self.total[gram[:-1]] += n
-            self.distinct[gram[:-1]] += 1
-        self.discount, self.floor = discount, 1 / alphabet
-        self.known: dict[str, float] = {}
-
-    def probability(self, gram: str) -> float:
-        if not gram:
-            return self.floor
-        if gram not in self.known:
-            lower, context = self.probability(gram[1:]), gram[:-1]
-            if context in self.total:
-                own = max(self.kinds.get(gram, 0) - self.discount, 0)
-                lower = (own + self.discount * self.distinct[context] * lower) / self.total[context]
-            self.known[gram] = lower
-        return self.known[gram]
-
-
-class ToxicityModel:
-    """Scores texts from 0 to 1 by the evidence for toxicity per word.
-
-    ``margin`` is how much evidence a word needs to count at all: what is below
-    it is chance. ``threshold`` is the evidence per word that scores 0.5, and
-    ``sharpness`` how fast scores move away from it.
+    A shorter sequence counts by how many different characters were seen
+    before it, in either class. Each length falls back to the next shorter one.
     """
-
-    def __init__(self, words: WordModels, margin: float = 2.0):
-        self.words, self.margin = words, margin
-        self.threshold, self.sharpness = 0.15, 30.0
-
-    def fit_threshold(self, evidence: np.ndarray, toxic: np.ndarray, totals: dict[int, int]) -> None:
-        """Take the threshold that separates labelled texts best (highest F1) where the classes are as large as ``totals``.
-
-        The texts given may be a sample with another mix: each class counts as
-        much as it has labelled documents in all.
-        """
-        if not toxic.any() or toxic.all():
-            return
-        share = [totals[c] / (toxic == c).sum() for c in (0, 1)]
-        order = np.argsort(-evidence, kind="stable")
-        weights = np.where(toxic == 1, share[1], share[0])[order]
-        hits = np.cumsum(weights * toxic[order])
-        f1 = 2 * hits / (np.cumsum(weights) + hits[-1])
-        # a threshold stands between two different values
-        ends = np.append(np.diff(evidence[order]) < 0, True)
-        best = int(np.argmax(np.where(ends, f1, 0)))
-        below = evidence[order][best + 1] if best + 1 < len(order) else 0.0
-        self.threshold = max((evidence[order][best] + below) / 2, 1e-3)
-        self.sharpness = 4 / self.threshold
-
-    def evidence(self, text: str | None, known: dict[str, float]) -> float:
-        """Mean evidence per word; ``known`` remembers words between calls."""
-        words = (text or "").lower().split()
-        total = 0.0
-        for word in words:
-            value = known.get(word)
-            if value is None:
-                value = known[word] = max(0.0, self.words.ratio(word) - self.margin)
-            total += value
-        return total / len(words) if words else 0.0
-
-    def score(self, text: str | None, known: dict[str, float]) -> float:
-        distance = self.sharpness * (self.evidence(text, known) - self.threshold)
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, distance))))
-
-
-def count_windows(texts: DataFrame, order: int, remembered: int = 100_000) -> DataFrame:
-    """How often each of the ``windows`` of all words stands in toxic and in ordinary texts.
-
-    ``texts`` has ``text`` and ``toxic``. Returns ``gram``, ``in_toxic`` and
-    ``in_ordinary``. A task holds about ``remembered`` different words at a time.
+    counts, longer = [], seen
+    for length in range(order, 0, -1):
+        counts.append(np.unique(longer & (1 << BITS * length) - 1, return_counts=True))
+        longer = counts[-1][0]
+    found, lower = np.zeros(1, "int64"), np.full(1, 1 / ALPHABET)
+    for length, (sequence, kinds) in enumerate(reversed(counts)):
+        shorter = lower[np.searchsorted(found, sequence & (1 << BITS * length) - 1)]
+        _, context = np.unique(sequence >> BITS, return_inverse=True)
+        own, spared = np.maximum(kinds - DISCOUNT, 0), DISCOUNT * np.bincount(context)
+        found, lower = sequence, (own + spared[context] * shorter) / np.bincount(context, kinds)[context]
+    return lower[np.searchsorted(found, seen & (1 << BITS * order) - 1)]
+
+
+class Models(NamedTuple):
+    """How much likelier a character is in toxic texts than in ordinary ones, as a logarithm.
+
+    ``ratios`` belong to the ``seen`` sequences, in order. After a known
+    context any other character has the context's own ratio, because both
+    models then fall back to the same probability. After an unknown one it is 0.
     """
 
-    def table(words: list[Counter]) -> pd.DataFrame:
-        grams = [Counter(), Counter()]
-        for found, counts in zip(grams, words):
-            for word, n in counts.items():
-                for gram in windows(word, order):
-                    found[gram] += n
-        seen = list(grams[0].keys() | grams[1].keys())
-        return pd.DataFrame({"gram": seen, "in_toxic": [grams[1][g] for g in seen], "in_ordinary": [grams[0][g] for g in seen]})
+    order: int
+    seen: np.ndarray
+    ratios: np.ndarray
+    contexts: np.ndarray
+    context_ratios: np.ndarray
+
+
+def fit_models(seen: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, order: int) -> Models:
+    """Models from how often each of the ``seen`` sequences, which ascend, stands in either class."""
+    shared = backoff(seen, order)
+    contexts, context = np.unique(seen >> BITS, return_inverse=True)
+    logs, spared_logs = [], []
+    for counts in (toxic, ordinary):
+        total = np.bincount(context, counts, len(contexts))
+        spared = np.where(total > 0, DISCOUNT * np.bincount(context, counts > 0, len(contexts)) / np.maximum(total, 1), 1.0)
+        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context]
+        logs.append(np.log(own + spared[context] * shared))
+        spared_logs.append(np.log(spared))
+    return Models(order, seen, logs[0] - logs[1], contexts, spared_logs[0] - spared_logs[1])
+
+
+def evidence(models: tuple, text: str | None, neutral: int = 100) -> float:
+    """Mean difference of the two log-likelihoods over the characters of a whole text.
+
+    ``neutral`` more characters without a difference are counted, so that a
+    short text needs more than one odd word. Empty texts have none.
+    """
+    order, seen, ratios, contexts, context_ratios = models
+    if not text or not len(seen):
+        return 0.0
+    found = sequences(text, order)
+    place = np.minimum(np.searchsorted(seen, found), len(seen) - 1)
+    known = seen[place] == found
+    after = found[~known] >> BITS
+    context = np.minimum(np.searchsorted(contexts, after), len(contexts) - 1)
+    total = ratios[place[known]].sum() + context_ratios[context[contexts[context] == after]].sum()
+    return float(total) / (len(found) + neutral)
+
+
+def best_threshold(values: np.ndarray, toxic: np.ndarray, totals: dict[int, int]) -> float:
+    """The evidence that separates labelled texts best (highest F1) where the classes are as large as ``totals``.
+
+    The texts given may be a sample with another mix: each class counts as much
+    as it has labelled documents in all.
+    """
+    if not toxic.any() or toxic.all():
+        return math.inf if not toxic.any() else 1e-3
+    share = [totals[c] / (toxic == c).sum() for c in (0, 1)]
+    order = np.argsort(-values, kind="stable")
+    weights = np.where(toxic == 1, share[1], share[0])[order]
+    hits = np.cumsum(weights * toxic[order])
+    f1 = 2 * hits / (np.cumsum(weights) + hits[-1])
+    # a threshold stands between two different values
+    ends = np.append(np.diff(values[order]) < 0, True)
+    best = int(np.argmax(np.where(ends, f1, 0)))
+    below = values[order][best + 1] if best + 1 < len(order) else 0.0
+    return max((values[order][best] + below) / 2, 1e-3)
+
+
+def count_sequences(texts: DataFrame, order: int, at_once: int = 4_000_000) -> DataFrame:
+    """How often each of the ``sequences`` stands in toxic and in ordinary texts.
+
+    ``texts`` has ``text`` and ``toxic``. Returns ``sequence``, ``in_toxic``
+    and ``in_ordinary``. A task counts about ``at_once`` characters at a time.
+    """
+    def table(parts: list[list[np.ndarray]]) -> pd.DataFrame:
+        counted = [np.unique(np.concatenate(p), return_counts=True) if p else (np.zeros(0, "int64"),) * 2 for p in parts]
+        (ordinary, n), (toxic, m) = counted
+        return pd.DataFrame({
+            "sequence": np.concatenate([toxic, ordinary]), "in_toxic": np.append(m, np.zeros_like(n)), "in_ordinary": np.append(np.zeros_like(m), n)})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = [Counter(), Counter()]
+        parts, size = [[], []], 0
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words[int(toxic)].update((text or "").lower().split())
-                if len(words[0]) + len(words[1]) > remembered:
-                    yield table(words)
-                    words = [Counter(), Counter()]
-        if any(words):
-            yield table(words)
-
-    parts = texts.select("text", "toxic").mapInPandas(count, "gram string, in_toxic long, in_ordinary long")
-    return parts.groupBy("gram").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_ordinary").alias("in_ordinary"))
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, order: int = 5) -> ToxicityModel:
-    """Fit the models on all labelled documents but a fifth, which sets the threshold.
-
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). The
-    threshold is set on at most ``per_class`` documents of each class, those with
-    the smallest hash of their id, so it does not depend on the layout. It is
-    for the mix of classes among all labelled documents. Texts stay on the
-    executors; the counts and the evidence in the sample come to the driver.
-    Without both classes, every text scores below 0.5.
+                found = sequences(text, order)
+                parts[int(toxic)].append(found)
+                size += len(found)
+                if size > at_once:
+                    yield table(parts)
+                    parts, size = [[], []], 0
+        if size:
+            yield table(parts)
+
+    parts = texts.select("text", "toxic").mapInPandas(count, "sequence long, in_toxic long, in_ordinary long")
+    return parts.groupBy("sequence").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_ordinary").alias("in_ordinary"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, order: int = 3, max_sequences: int = 2_000_000) -> tuple[Models, float]:
+    """Models of all labelled documents but a fifth, and the threshold of evidence, set by that fifth.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). Texts
+    stay on the executors. The models keep the ``max_sequences`` most frequent
+    sequences of ``order + 1`` characters, about 60 MB at most. The threshold is
+    set on at most ``per_class`` documents of each class, those with the
+    smallest hash of their id, for the mix of classes among all labelled
+    documents. Without labelled toxic documents no text reaches it.
     """
     label = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     held = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(5)) == 0
     texts = docs.select("doc_id", "text")
-    grams = count_windows(texts.join(label.where(~held), "doc_id"), order).toPandas()
-    toxic, ordinary = (
-        dict(zip(grams["gram"][grams[c] > 0], grams[c][grams[c] > 0].tolist())) for c in ("in_toxic", "in_ordinary"))
-    del grams
-    if not toxic or not ordinary:
-        return ToxicityModel(WordModels({}, {}, order))
-    model = ToxicityModel(WordModels(toxic, ordinary, order))
+    counted = count_sequences(texts.join(label.where(~held), "doc_id"), order)
+    top = counted.orderBy(F.desc(F.col("in_toxic") + F.col("in_ordinary")), "sequence").limit(max_sequences).toPandas().sort_values("sequence")
+    models = fit_models(*(top[c].to_numpy() for c in ("sequence", "in_toxic", "in_ordinary")), order)
+    if not top["in_toxic"].any() or not top["in_ordinary"].any():
+        return models, math.inf
     first = [
         label.where(held & (F.col("toxic") == c)).orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
     sample = texts.join(F.broadcast(first[0].union(first[1])), "doc_id")
-    rows = sample.select("toxic", per_text(model, ToxicityModel.evidence, F.col("text"), docs).alias("evidence")).toPandas()
+    rows = sample.select("toxic", evidence_of(models, F.col("text"), docs).alias("evidence")).toPandas()
     totals = {r["toxic"]: r["count"] for r in label.groupBy("toxic").count().collect()}
-    model.fit_threshold(rows["evidence"].to_numpy(float), rows["toxic"].to_numpy(int), totals)
-    return model
+    return models, best_threshold(rows["evidence"].to_numpy(float), rows["toxic"].to_numpy(int), totals)
 
 
-def toxicity_score(model: ToxicityModel, text: Column, docs: DataFrame) -> Column:
-    """Score column of whole texts; null and empty texts have no evidence and score near 0."""
-    return per_text(model, ToxicityModel.score, text, docs)
+def evidence_of(models: Models, text: Column, docs: DataFrame) -> Column:
+    """Column of the evidence in whole texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(models))
 
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series([evidence(shared.value, text) for text in texts], dtype="float64")
 
-def per_text(model: ToxicityModel, measure: Callable, text: Column, docs: DataFrame, remembered: int = 100_000) -> Column:
-    """Column of a ``measure`` of the model, its score or its evidence, for each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return F.pandas_udf(measure, "double")(text)
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
-        for texts in batches:
-            scores = []
-            for text in texts:
-                scores.append(measure(shared.value, text, known))
-                if len(known) > remembered:
-                    known.clear()
-            yield pd.Series(scores, dtype="float64")
 
-    return F.pandas_udf(score, "double")(text)
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """Score column of ``docs``, from 0 to 1 and 0.5 at the threshold of evidence. Null and empty texts score near 0."""
+    models, threshold = fit_toxicity(docs, learning_rows(labels))
+    if threshold == math.inf:
+        return F.lit(0.0)
+    return 1 / (1 + F.exp(4 - 4 / threshold * evidence_of(models, F.col("text"), docs)))
 
 
 def learning_rows(labels: DataFrame) -> DataFrame:
@@ -238,14 +202,13 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
     Labels of held-out documents are never used. Repeated rows get the same
-    score; other columns are not read.
+    score, long texts are read whole, and an empty table gives no rows. Other
+    columns are not read.
     """
-    model = fit_toxicity(docs, learning_rows(labels))
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(model, F.col("text"), docs).alias("score"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(docs, labels).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
-    score = toxicity_score(fit_toxicity(docs, learning_rows(labels)), F.col("text"), docs)
-    return docs.where(score < 0.5)
+    return docs.where(toxicity_score(docs, labels) < 0.5)

@@ -207,29 +207,57 @@ def test_toxicity_learns_stems_and_leaves_clean_texts(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 203
 
 
-def test_toxicity_learns_from_every_labelled_text(spark):
-    # the insults are made up for this test; each stands in a tenth of the toxic texts
-    insult = lambda i: f" {'bcdfghjklm'[i % 10] * 2}ozzik"
-    texts = [(i, sentence(i, 20) + (insult(i // 2) * 3 if i % 2 else "")) for i in range(400)]
-    docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
-    model = toxicity.fit_toxicity(docs, labels, per_class=2)
-    assert all(model.words.ratio(insult(i).strip()) > 2 for i in range(10))
-    counted = toxicity.count_windows(docs.join(labels, "doc_id"), 5, remembered=3)
-    want = [Counter(), Counter()]
-    for i, text in texts:
-        for word in text.split():
-            want[i % 2].update(toxicity.windows(word, 5))
-    assert {r.gram: (r.in_ordinary, r.in_toxic) for r in counted.collect()} == {g: (want[0][g], want[1][g]) for g in want[0] | want[1]}
+def test_toxicity_finds_a_phrase_of_ordinary_words(spark):
+    # the phrase stands for a threat, made up for this test; every word of it is as common in the other texts
+    phrase, words = "glass road winter ", "glass road winter".split()
+    texts = [(i, " ".join(random.Random(i).sample(WORDS, 8)) + " " + (phrase * 4 if i % 2 else " ".join(random.Random(i).choice(words) for _ in range(12)))) for i in range(600)]
+    docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    held = [r for r in rows_of(toxicity.score_documents(docs, labels)) if r["held_out"]]
+    assert sum(r["predicted"] == r["doc_id"] % 2 for r in held) > 0.9 * len(held)
+
+
+def direct_log_ratio(texts, history, character):
+    """Kneser-Ney log ratio of a character after a history, straight from the definition."""
+    order = len(history)
+    seen = [Counter(), Counter()]
+    for text, toxic in texts:
+        padded = " " * order + " ".join(text.lower().split()) + " "
+        seen[toxic].update(padded[i : i + order + 1] for i in range(len(padded) - order))
+    either = seen[0].keys() | seen[1].keys()
+
+    def discounted(counts, context, last, lower):
+        after = {g: n for g, n in counts.items() if g[:-1] == context}
+        return (max(after.get(context + last, 0) - 0.75, 0) + 0.75 * len(after) * lower) / sum(after.values()) if after else lower
+
+    def shared(context, last):
+        longer = {g[order - len(context) - 1 :] for g in either}
+        return discounted(Counter(g[1:] for g in longer), context, last, shared(context[1:], last) if context else 1 / 300)
+
+    lower = shared(history[1:], character)
+    return np.log(discounted(seen[1], history, character, lower) / discounted(seen[0], history, character, lower))
+
+
+def test_toxicity_probabilities_match_their_definition(spark):
+    # made-up texts, the last one a curse
+    texts = [("Ab abba cab", 0), ("abba  baab", 0), ("cab\nbaa", 1), ("zab zab", 1)]
+    counted = toxicity.count_sequences(spark.createDataFrame(texts, "text string, toxic int"), 2, at_once=9).toPandas().sort_values("sequence")
+    models = toxicity.fit_models(*(counted[c].to_numpy() for c in ("sequence", "in_toxic", "in_ordinary")), 2)
+    for text in ["zab", "abba cab", "baz", "xy ab", "b"]:
+        padded = "  " + text + " "
+        want = sum(direct_log_ratio(texts, padded[i - 2 : i], padded[i]) for i in range(2, len(padded)))
+        assert toxicity.evidence(tuple(models), text, neutral=0) == pytest.approx(want / (len(text) + 1))
 
 
 def test_toxicity_threshold_is_for_the_real_mix():
     evidence, toxic = np.array([5.0] * 5 + [1.0] * 8 + [0.0] * 7), np.array([1] * 10 + [0] * 10)
-    model = toxicity.ToxicityModel(None)
-    model.fit_threshold(evidence, toxic, {0: 10, 1: 10})
-    assert model.threshold == 0.5
+    assert toxicity.best_threshold(evidence, toxic, {0: 10, 1: 10}) == 0.5
     # the same sample, taken where nine of ten texts are ordinary: the three false alarms stand for many
-    model.fit_threshold(evidence, toxic, {0: 900, 1: 100})
-    assert model.threshold == 3.0
+    assert toxicity.best_threshold(evidence, toxic, {0: 900, 1: 100}) == 3.0
+
+
+def test_toxicity_of_nothing(spark, empty):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    assert toxicity.score_documents(empty, labels).count() == toxicity.drop_toxic(empty, labels).count() == 0
 
 
 @pytest.mark.usefixtures("tokenizer_folder")
