@@ -547,13 +547,16 @@ def _current_raw(spark, folder):
     """Current matches with season and matchday, raw players and events texts, league and start year."""
     from pyspark.sql import functions as F
 
+    from pitchside.functions.numbers import integer_part
     from pitchside.functions.seasons import season_parts
 
     latest = records.latest_match_records(_feed(spark, folder)).where(
         F.col("season").isNotNull() & F.col("competition_day").isNotNull()
     )
     league, start, _ = season_parts(F.col("season"))
-    return latest.select(*NATURAL_KEY, league.alias("league"), start.alias("season_start_year"), "players", "events")
+    goals = [F.coalesce(integer_part(F.col(c)), F.lit(0)).alias(c) for c in ("goals_home", "goals_away")]
+    return keys.assign_match_id(latest, distinct_rows=True).select(
+        F.col("id").alias("match_id"), *NATURAL_KEY, league.alias("league"), start.alias("season_start_year"), *goals, "players", "events")
 
 
 def player_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -611,3 +614,26 @@ def player_cards_job(spark: SparkSession, folder: str) -> DataFrame:
     from pitchside.plans.events import player_cards
 
     return player_cards(_current_raw(spark, folder))
+
+
+def match_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event of current matches with the score after it; unreadable lists go to their own table."""
+    from pitchside.plans import events
+
+    decoded = _store(spark, events.decoded_events(_current_raw(spark, folder)), "decoded_events", folder)
+    _store(spark, events.rejected_events(decoded), "rejected_events", folder)
+    return events.match_events(decoded)
+
+
+def player_impact_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the goal difference moves with each player's minutes, given everyone else on the pitch."""
+    from pitchside.plans.players import player_impact_ratings
+
+    return player_impact_ratings(_current_raw(spark, folder), tables.read_table(spark, folder, "substitutions"))
+
+
+def title_race_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected final points and title chance of every team, seen from the middle of the season."""
+    from pitchside.plans.forecasts import title_race_forecast
+
+    return title_race_forecast(_home(spark, folder, SCORES))
