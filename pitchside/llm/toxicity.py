@@ -145,7 +145,8 @@ def count_sequences(texts: DataFrame, order: int, at_once: int = 4_000_000) -> D
     return parts.groupBy("sequence").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_ordinary").alias("in_ordinary"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, order: int = 3, max_sequences: int = 2_000_000) -> tuple[Models, float]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, order: int = 3, max_sequences: int = 2_000_000,
+                 broadcast_labels: int = 1_000_000) -> tuple[Models, float]:
     """Models of all labelled documents but a fifth, and the threshold of evidence, set by that fifth.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). Texts
@@ -153,12 +154,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, ord
     sequences of ``order + 1`` characters, about 60 MB at most. The threshold is
     set on at most ``per_class`` documents of each class, those with the
     smallest hash of their id, for the mix of classes among all labelled
-    documents. Without labelled toxic documents no text reaches it.
+    documents. Without labelled toxic documents no text reaches it. Up to
+    ``broadcast_labels`` labels travel to the texts, about 50 MB; with more of
+    them, the texts are shuffled.
     """
     label = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     held = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(5)) == 0
     texts = docs.select("doc_id", "text")
-    counted = count_sequences(texts.join(label.where(~held), "doc_id"), order)
+    few = label.count() <= broadcast_labels
+    learned = label.where(~held)
+    counted = count_sequences(texts.join(F.broadcast(learned) if few else learned, "doc_id"), order)
     top = counted.orderBy(F.desc(F.col("in_toxic") + F.col("in_ordinary")), "sequence").limit(max_sequences).toPandas().sort_values("sequence")
     models = fit_models(*(top[c].to_numpy() for c in ("sequence", "in_toxic", "in_ordinary")), order)
     if not top["in_toxic"].any() or not top["in_ordinary"].any():
