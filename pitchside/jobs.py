@@ -637,3 +637,10 @@ def title_race_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     from pitchside.plans.forecasts import title_race_forecast
 
     return title_race_forecast(_home(spark, folder, SCORES))
+
+
+def standings_as_known_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every league table as it stood at each month's end, from the records known by then."""
+    from pitchside.plans.as_known import standings_as_known
+
+    return standings_as_known(match_version_history_job(spark, folder))
