@@ -588,17 +588,12 @@ def stratified_match_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer the feed's files in four hash groups, one group twice, and return the ingested table."""
-    from pyspark.sql import functions as F
-
+    """Take in the feed's files that are new since the last run and return the ingested table."""
     from pitchside.plans.ingest import FeedIngest
     from pitchside.session import input_tag, shared_dir
 
-    feed = _feed(spark, folder)
     ingest = FeedIngest(spark, shared_dir(spark, "ingest", input_tag(folder)))
-    group = F.pmod(F.xxhash64("source_file"), F.lit(4))
-    for g in (2, 0, 2, 3, 1):
-        ingest.ingest(feed.where(group == g))
+    ingest.ingest(_feed(spark, folder))
     return ingest.matches()
 
 

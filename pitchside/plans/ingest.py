@@ -5,8 +5,9 @@ Layout under the ingest root (a shared folder):
 * ``rows/batch=<id>/``: cleaned rows of one batch, each with the kickoff its
   own date and time give;
 * ``ledger/batch=<id>/``: the source files of that batch. Writing it is the
-  batch's commit: rows of a batch without a ledger entry (a run stopped
-  between the two writes) are never read, and their files are offered again.
+  commit of each file in it: rows of a file without a ledger entry in their
+  batch (a run stopped before or while that was written) are never read, and
+  the file goes in when it is offered again.
 
 The table is read as committed rows joined with the earliest kickoff of each
 matchday over all committed rows, so a file arriving later updates imputed
@@ -29,8 +30,11 @@ class FeedIngest:
 
     def _ledger(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/ledger")
-        except AnalysisException:
+            # with a given schema, a folder without finished files is an empty ledger
+            return self.spark.read.schema("source_file string, batch string").parquet(f"{self.root}/ledger")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def ingested_files(self) -> DataFrame:
@@ -60,8 +64,7 @@ class FeedIngest:
         ledger = self._ledger()
         if ledger is None:
             raise ValueError("nothing ingested yet")
-        committed = ledger.select("batch").distinct()
-        rows = self.spark.read.parquet(f"{self.root}/rows").join(committed, "batch", "left_semi").drop("batch")
+        rows = self.spark.read.parquet(f"{self.root}/rows").join(ledger, ["batch", "source_file"], "left_semi").drop("batch")
         dates = (
             rows.where(F.col("own_kickoff").isNotNull())
             .groupBy("_season", "competition_day").agg(F.min("own_kickoff").alias("_competition_date"))

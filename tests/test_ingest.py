@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from pitchside import jobs
@@ -32,6 +34,30 @@ def test_ingest_any_order_with_a_stop(spark, data_dir, scratch):
     assert again == 0
 
 
+def test_a_partly_written_ledger_commits_only_its_files(spark, data_dir, scratch):
+    feed = jobs._feed(spark, os.path.join(data_dir, "sf0.001"))
+    ingest, root = FeedIngest(spark, os.path.join(scratch, "ingest")), os.path.join(scratch, "ingest")
+    first = feed.agg(F.min("source_file")).first()[0]
+    rows = prepare_matches(feed.withColumn("_season", F.col("season")), with_own_kickoff=True)
+    rows.write.parquet(os.path.join(root, "rows", "batch=b1"))
+    os.makedirs(os.path.join(root, "ledger", "batch=b0", "_temporary"))
+    assert ingest.ingested_files().count() == 0
+    # all rows were written, but only one file came into the ledger before the stop
+    spark.createDataFrame([(first,)], "source_file string").write.parquet(os.path.join(root, "ledger", "batch=b1"))
+    assert _rows(ingest.matches().where(F.col("source_file") != first)) == []
+    ingest.ingest(feed)
+    assert _rows(ingest.matches()) == _rows(prepare_matches(feed))
+
+
+def test_a_broken_ledger_is_an_error(spark, data_dir, scratch):
+    folder = os.path.join(scratch, "ingest", "ledger", "batch=b1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.parquet"), "w") as f:
+        f.write("deliberately corrupted for this test")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        FeedIngest(spark, os.path.join(scratch, "ingest")).ingest(jobs._feed(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_process_feed_rerun_replaces_outputs(spark, data_dir, scratch):
     lines = tables.feed_lines(spark, os.path.join(data_dir, "sf0.001"))
     out = os.path.join(scratch, "batch")
