@@ -451,6 +451,7 @@ stream_apply_updates_job = _stream_job("stream_apply_updates")
 stream_quarantine_job = _stream_job("stream_quarantine")
 stream_arrival_counts_job = _stream_job("stream_arrival_counts")
 stream_kickoff_windows_watermarked_job = _stream_job("stream_kickoff_windows_watermarked")
+stream_idle_clubs_job = _stream_job("stream_idle_clubs")
 
 
 # --- ratings, graphs and models -------------------------------------------------------------

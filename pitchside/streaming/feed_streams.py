@@ -17,7 +17,7 @@ result again.
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -184,6 +184,46 @@ def stream_kickoff_windows_watermarked(spark: SparkSession, folder: str, paths:
     return spark.read.parquet(table_path).drop(*parts)
 
 
+def silences(kickoffs: DataFrame, idle_days: int) -> DataFrame:
+    """Stretches of more than ``idle_days`` after a club's kickoff without another one.
+
+    ``kickoffs`` has distinct rows of ``team`` and ``kickoff``. A club's last
+    stretch is open (``idle_to`` is null) and lasts up to the latest kickoff of
+    all clubs.
+    """
+    latest = kickoffs.agg(F.max("kickoff")).scalar()
+    following = F.lead("kickoff").over(Window.partitionBy("team").orderBy("kickoff"))
+    gaps = kickoffs.where("team IS NOT NULL").select("team", F.col("kickoff").alias("idle_from"), following.alias("idle_to"))
+    until = F.coalesce(F.col("idle_to"), latest)
+    days = (F.unix_micros(until) - F.unix_micros("idle_from")) / 86_400_000_000
+    return gaps.select("team", "idle_from", "idle_to", days.alias("idle_days")).where(F.col("idle_days") > idle_days)
+
+
+def stream_idle_clubs(spark: SparkSession, folder: str, paths: StreamPaths, idle_days: int = 120) -> DataFrame:
+    """Clubs whose results stop coming, corrected when late records fill the gap.
+
+    The state lets every kickoff of a club through once. After each batch the
+    table ``notices`` gets what changed: silences ``reported`` for the first
+    time, and earlier ones ``withdrawn`` because they ended, were split or
+    never were. A replayed batch writes the same notices again.
+    """
+    feed = read_table_stream(spark, folder, "match_feed")
+    played = feed.select(F.explode(F.array("team_home", "team_away")).alias("team"), kickoff(F.col("date"), F.col("time")).alias("kickoff"))
+    seen = played.where(F.col("kickoff").isNotNull()).dropDuplicates(["team", "kickoff"])
+
+    def write(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(f"{paths.sink('kickoffs')}/batch={batch_id}")
+        stored = spark.read.parquet(paths.sink("kickoffs"))
+        known = lambda upto: silences(stored.where(F.col("batch") <= upto), idle_days).drop("idle_days")
+        before, after = known(batch_id - 1), known(batch_id)
+        changes = after.subtract(before).withColumn("notice", F.lit("reported")).union(
+            before.subtract(after).withColumn("notice", F.lit("withdrawn")))
+        changes.write.mode("overwrite").parquet(f"{paths.sink('notices')}/batch={batch_id}")
+
+    _run(seen.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
+    return silences(spark.read.parquet(paths.sink("kickoffs")), idle_days)
+
+
 def _latest_state(feed: DataFrame) -> DataFrame:
     """Streaming aggregate: the latest version of every natural key (state = one struct per key)."""
     ranked = F.struct("received_at", "source_file", *NON_KEY_COLUMNS)
