@@ -13,6 +13,10 @@ from pitchside.plans.results import rest_days
 
 LS = ["league", "season_start_year"]
 LABELS = ["H", "D", "A"]
+PREDICTIONS = (
+    "match_id string, league string, season_start_year int, actual string, predicted string, "
+    "p_home_win double, p_draw double, p_away_win double, correct boolean"
+)
 RECORD = ["played", "points", "goals_for", "goals_against", "shots_on_goal", "ball_control"]
 
 
@@ -61,7 +65,8 @@ def match_outcome_model(features: DataFrame, held_out_seasons: int = 3, settled_
     (mean points so far) and a rating: its mean goal difference, drawn towards
     zero until it has played well over ``settled_after`` matches. Columns:
     match_id, league, season_start_year, actual, predicted, p_home_win, p_draw,
-    p_away_win, and correct.
+    p_away_win, and correct. Without earlier seasons there is nothing to learn
+    from, and no prediction.
     """
     inputs = []
     for name in ("home", "away"):
@@ -70,10 +75,14 @@ def match_outcome_model(features: DataFrame, held_out_seasons: int = 3, settled_
         inputs += [F.coalesce(f"{name}_points", F.lit(0.0)).alias(f"{name}_form"), F.coalesce(rating, F.lit(0.0)).alias(f"{name}_rating")]
     rows = features.where(F.col("season_start_year").isNotNull()).select(
         "match_id", *LS, (F.array_position(F.array(*map(F.lit, LABELS)), F.col("outcome")) - 1.0).alias("label"), *inputs)
-    cutoff = rows.agg(F.max("season_start_year")).first()[0] - held_out_seasons
+    last = rows.agg(F.max("season_start_year")).first()[0]
+    cutoff = (last or 0) - held_out_seasons
+    learned = rows.where(F.col("season_start_year") <= cutoff)
+    if learned.isEmpty():
+        return features.sparkSession.createDataFrame([], PREDICTIONS)
     assembler = VectorAssembler(inputCols=["home_form", "home_rating", "away_form", "away_rating"], outputCol="features")
     regression = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[assembler, regression]).fit(rows.where(F.col("season_start_year") <= cutoff))
+    model = Pipeline(stages=[assembler, regression]).fit(learned)
     scored = model.transform(rows.where(F.col("season_start_year") > cutoff)).withColumn("p", vector_to_array("probability"))
     letter = lambda c: F.element_at(F.array(*map(F.lit, LABELS)), F.col(c).cast("int") + 1)
     return scored.select(
