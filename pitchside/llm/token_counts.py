@@ -26,28 +26,38 @@ class TokenTree:
     counts add up.
     """
 
-    def __init__(self, chars: Sequence[int], tokens: Sequence[int]):
+    def __init__(self, chars: Sequence[int], tokens: Sequence[int], stretch: int = 512):
         self.chars, self.tokens = [int(x) for x in chars], [int(x) for x in tokens]
         self.leaves = len(self.chars) // 2
+        self.stretch = stretch
         self.encoded_chars = 0
 
     @classmethod
     def build(cls, text: str, encoder: TokenEncoder, stretch: int = 512) -> "TokenTree":
-        cuts, at = [0], stretch
+        tree = cls([], [], stretch)
+        tree._plant(tree._stretches(text, encoder))
+        return tree
+
+    def _stretches(self, text: str, encoder: TokenEncoder) -> list[tuple[int, int]]:
+        """Characters and tokens of a text's stretches, each cut at the first sure boundary after ``stretch`` characters."""
+        cuts, at = [0], self.stretch
         while 0 < (at := text.find(" ", at)) < len(text):
             if text[at - 1].isalnum():
                 cuts.append(at)
-                at += stretch
+                at += self.stretch
             else:
                 at += 1
-        leaves = 1 << (len(cuts) - 1).bit_length()
-        tree = cls([0] * 2 * leaves, [0] * 2 * leaves)
-        for leaf, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(text)]), leaves):
-            tree.chars[leaf], tree.tokens[leaf] = end - start, len(encoder.encode(text[start:end])) // 4
-        for node in range(leaves - 1, 0, -1):
-            tree._add_up(node)
-        tree.encoded_chars = len(text)
-        return tree
+        self.encoded_chars += len(text)
+        return [(end - start, len(encoder.encode(text[start:end])) // 4) for start, end in zip(cuts, [*cuts[1:], len(text)])]
+
+    def _plant(self, stretches: list[tuple[int, int]]) -> None:
+        """Make the tree anew over these stretches."""
+        self.leaves = 1 << (len(stretches) - 1).bit_length()
+        rest = [0] * (self.leaves - len(stretches))
+        self.chars = [0] * self.leaves + [chars for chars, _ in stretches] + rest
+        self.tokens = [0] * self.leaves + [tokens for _, tokens in stretches] + rest
+        for node in range(self.leaves - 1, 0, -1):
+            self._add_up(node)
 
     def _add_up(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
@@ -73,6 +83,8 @@ class TokenTree:
         """Replace ``text[start:end]`` and return the new text. Only the stretches it touches are encoded again.
 
         A neighbour is taken in where the edit leaves no sure token boundary to it.
+        Long replacements become several stretches. If the old ones leave too few
+        places for them, the tree is made anew, without encoding the rest again.
         """
         start = max(0, min(start, len(text)))
         end = max(start, min(end, len(text)))
@@ -86,12 +98,16 @@ class TokenTree:
         while high < len(text) and (high + grown == 0 or not _is_boundary(new[high + grown - 1], new[high + grown])):
             last, last_start = self._find(high)
             high = last_start + self.chars[last]
-        region = new[low : high + grown]
-        for leaf in range(first + 1, last + 1):
-            if self.chars[leaf]:
-                self._set(leaf, 0, 0)
-        self._set(first, len(region), len(encoder.encode(region)) // 4)
-        self.encoded_chars += len(region)
+        stretches = self._stretches(new[low : high + grown], encoder)
+        if len(stretches) > last + 1 - first:
+            leaves = list(zip(self.chars, self.tokens))
+            before, after = leaves[self.leaves : first], leaves[last + 1 :]
+            self._plant([leaf for leaf in before + stretches + after if leaf[0]])
+            return new
+        for leaf in range(first, last + 1):
+            chars, tokens = stretches[leaf - first] if leaf - first < len(stretches) else (0, 0)
+            if chars or self.chars[leaf]:
+                self._set(leaf, chars, tokens)
         return new
 
 
@@ -108,7 +124,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, stretch: int =
     """Every document with its token tree: ``doc_id``, ``text``, ``chars``, ``tokens`` and ``encoded_chars``.
 
     ``tokens[1]`` is the document's count. A null text counts as empty, with no
-    tokens. Store the table to apply edits later.
+    tokens; no documents give an empty table. Store the table to apply edits later.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary or vocabulary_text())
 
@@ -122,7 +138,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, stretch: int =
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(build, COUNTED)
 
 
-def apply_edits(counted: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def apply_edits(counted: DataFrame, vocabulary: str | None = None, stretch: int = 512) -> DataFrame:
     """Apply each row's ``edits`` to its text and tree, in their order.
 
     ``counted`` is a table of :func:`count_tokens` with an array ``edits`` of
@@ -139,7 +155,7 @@ def apply_edits(counted: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, chars, tokens, edits in batch.itertuples(index=False):
-                tree = TokenTree(chars, tokens)
+                tree = TokenTree(chars, tokens, stretch)
                 for change in edits if edits is not None else ():
                     if change is not None and change["start"] is not None and change["end"] is not None:
                         text = tree.edit(text, change["start"], change["end"], change["replacement"] or "", encoder)
