@@ -2,12 +2,16 @@
 
 import gzip
 import io
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import pyarrow
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition, IsNotNull
+from pyspark.sql.datasource import (
+    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, IsNotNull, WriterCommitMessage)
 
 LINE = "\r\n"
 #: Columns that come from a record's own headers.
@@ -20,13 +24,13 @@ PAGE_ID = "urn:page:"
 
 
 def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100) -> None:
-    """Write one record per page to new gzip-compressed WARC files under ``path``.
+    """Write one record per page to new WARC files under ``path``, each record compressed on its own.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null html is an empty
     payload, a null url gives no target header. Of pages with equal payloads of
     at least ``least_bytes``, that with the smallest ``page_id`` is stored as a
     response and the others as revisits that refer to it. Repeated rows with
-    that id are responses too.
+    that id are responses too. No pages give no records.
     """
     html = F.coalesce("html", F.lit(""))
     size = F.octet_length(html)
@@ -54,10 +58,10 @@ def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         header("WARC-Refers-To", F.when(again, page(F.col("first")))),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", (F.octet_length(http) + F.when(again, 0).otherwise(F.col("size"))).cast("string")),
-        F.lit(LINE), http, F.when(again, "").otherwise(F.col("html")), F.lit(LINE),
+        F.lit(LINE), http, F.when(again, "").otherwise(F.col("html")), F.lit(LINE * 2),
     )
-    # the writer's line end is the second of the two that close a record
-    rows.select(record.alias("value")).write.text(path, compression="gzip", lineSep=LINE)
+    pages.sparkSession.dataSource.register(WarcDataSource)
+    rows.select(record.alias("record")).write.format("warc").mode("append").save(path)
 
 
 class FilePartition(InputPartition):
@@ -72,6 +76,8 @@ class WarcDataSource(DataSource):
     may be gzip-compressed. Equality filters on header columns are checked as
     soon as a record's headers are read, and the payloads of other records are
     skipped. With option ``payload`` set to ``false``, all are.
+
+    To write, append a frame whose only column holds whole records as text.
     """
 
     @classmethod
@@ -84,6 +90,42 @@ class WarcDataSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
 
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        if overwrite:
+            raise ValueError("WARC files are only added to a folder; use mode append")
+        return WarcWriter(self.options["path"])
+
+
+@dataclass
+class WrittenFile(WriterCommitMessage):
+    name: str
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes every record as a gzip member of its own, so that readers can start at any record.
+
+    Tasks write files that readers pass over. Once all tasks are done, one file
+    of each gets its final name, so a task that ran twice adds nothing twice.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, iterator: Iterator[pyarrow.RecordBatch]) -> WrittenFile:
+        store, folder = file_store(self.path)
+        store.create_dir(folder)
+        name = uuid.uuid4().hex
+        with store.open_output_stream(f"{folder}/_{name}", compression=None) as file:
+            for batch in iterator:
+                for record in batch.column(0):
+                    file.write(gzip.compress(record.as_buffer(), 6, mtime=0))
+        return WrittenFile(name)
+
+    def commit(self, messages: list[WrittenFile]) -> None:
+        store, folder = file_store(self.path)
+        for number, written in enumerate(messages):
+            store.move(f"{folder}/_{written.name}", f"{folder}/part-{number:05}-{written.name}.warc.gz")
+
 
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, payload: bool):
@@ -102,7 +144,7 @@ class WarcReader(DataSourceReader):
                 self.allowed.append((name, frozenset(f.value if isinstance(f, In) else [f.value])))
 
     def partitions(self) -> list[FilePartition]:
-        store, path = _store(self.path)
+        store, path = file_store(self.path)
         found = store.get_file_info(path)
         if found.type != pyarrow.fs.FileType.Directory:
             return [FilePartition(self.path)]
@@ -115,7 +157,7 @@ class WarcReader(DataSourceReader):
         return all(headers[n] is not None for n in self.present) and all(headers[n] in values for n, values in self.allowed)
 
     def read(self, partition: FilePartition) -> Iterator[tuple]:
-        store, path = _store(partition.path)
+        store, path = file_store(partition.path)
         with store.open_input_file(path) as raw, (gzip.open(raw) if path.endswith(".gz") else io.BufferedReader(raw)) as file:
             while version := _line(file):
                 if not version.startswith(b"WARC/"):
@@ -137,8 +179,21 @@ class WarcReader(DataSourceReader):
                 _line(file), _line(file)
 
 
-def _store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(path)
+def file_store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within it.
+
+    ``s3a:`` and ``s3n:`` are S3; ``dbfs:`` is the folder ``/dbfs`` that such clusters mount.
+    """
+    scheme, _, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        path = f"s3:{rest}"
+    elif scheme == "dbfs":
+        path = "/dbfs/" + rest.lstrip("/")
+    try:
+        store, inner = pyarrow.fs.FileSystem.from_uri(path)
+    except pyarrow.ArrowInvalid as error:
+        raise ValueError(f"{path}: no file system is known for {scheme}:") from error
+    return store, inner.rstrip("/")
 
 
 def _line(file) -> bytes:

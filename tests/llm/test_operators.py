@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -321,6 +323,21 @@ def test_token_trees_follow_edits():
             assert text == want and tree.chars[1] == len(text) and 4 * tree.tokens[1] == len(encoder.encode(text))
 
 
+@pytest.mark.usefixtures("tokenizer_folder")
+def test_long_inserts_are_split():
+    encoder = TokenEncoder(vocabulary_text())
+    text = sentence(4, 3000)
+    tree = token_counts.TokenTree.build(text, encoder)
+    text = tree.edit(text, 5000, 5000, sentence(5, 25_000), encoder)
+    for position in (0, 5000, 70_000, len(text) - 1):
+        tree.encoded_chars = 0
+        text = tree.edit(text, position, position + 1, "x", encoder)
+        assert tree.encoded_chars < 2000
+    text = tree.edit(text, 10, len(text) - 10, "", encoder)
+    text = tree.edit(text, 5, 5, sentence(6, 500), encoder)
+    assert tree.chars[1] == len(text) and 4 * tree.tokens[1] == len(encoder.encode(text))
+
+
 @pytest.mark.usefixtures("tokenizer_folder")
 def test_edits_over_a_table(docs):
     edit = F.array(F.struct(F.lit(0).alias("start"), F.lit(2).alias("end"), F.lit("new ").alias("replacement")))
@@ -344,3 +361,27 @@ def test_archive_round_trip(spark, scratch):
     assert {p: found[p].refers_to for p in found if found[p].record_type == "revisit"} == {2: 1, 3: 1, None: 1}
     assert records.where("record_type = 'revisit'").count() == 3
     assert warc.read_warc(spark, f"file://{scratch}/pages", payload=False).where("payload IS NOT NULL").count() == 0
+
+
+def test_archived_records_are_gzip_members(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"page {i} " * 50) for i in range(20)], "page_id long, url string, html string")
+    warc.archive_pages(pages.coalesce(2), scratch)
+    records = []
+    for file in Path(scratch).iterdir():
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(wbits=31)
+            records.append(member.decompress(data))
+            assert member.eof
+            data = member.unused_data
+    assert len(records) == 20 and all(r.startswith(b"WARC/1.0\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+    warc.archive_pages(pages.limit(0), scratch)
+    assert warc.read_warc(spark, scratch).count() == 20
+
+
+def test_archive_paths_as_spark_writes_them():
+    store, path = warc.file_store("s3a://bucket/pages?region=eu-west-1")
+    assert store.type_name == "s3" and path == "bucket/pages"
+    assert warc.file_store("dbfs:/pages/")[1] == "/dbfs/pages"
+    with pytest.raises(ValueError, match="odd:"):
+        warc.file_store("odd://bucket/pages")
