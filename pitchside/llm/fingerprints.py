@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two versions of a text differ.
 
-A text is cut into short passages, and each passage's digest goes into three
+A text is cut into short passages after words that their hash selects, so an
+insertion changes only the passages around it. Each passage's digest goes into three
 cells of an invertible Bloom lookup table: the cells keep a count, the XOR of the
 digests and the XOR of their check values. Subtracting the tables of two texts
 cancels what they share. What is left is peeled: a cell that holds a single
@@ -12,15 +13,31 @@ from pyspark.sql import functions as F
 
 from pitchside.session import checkpoint_dir
 
-#: Up to ten words with the white space after them, ending early at the end of a line.
-PASSAGE = r"(?:[^\s]+[^\S\n]+){0,9}[^\s]+\s*"
+#: One word in so many ends a passage: among a text's first words, and after them.
+FIRST_WORDS, FIRST_SPACING, SPACING = 16, 2, 8
+#: A passage ends at the mark (U+0000) behind a selected word, or after 500 characters.
+PASSAGE = r"[^\x00]{1,500}\x00?"
 TABLES = 3
 
 
+def passages(text: Column) -> Column:
+    """A text's passages in order; none for null and blank texts. The first ones are shorter, so that short texts have several too."""
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+\s*"), F.lit(0))
+    spacing = lambda place: F.when(place < FIRST_WORDS, FIRST_SPACING).otherwise(SPACING)
+    marked = F.transform(words, lambda word, place: F.when(F.pmod(F.hash(word), spacing(place)) == 0, F.concat(word, F.lit("\0"))).otherwise(word))
+    return F.regexp_extract_all(F.array_join(marked, ""), F.lit(PASSAGE), F.lit(0))
+
+
 def passage_digests(text: Column) -> Column:
-    """The distinct 32-bit digests of a text's passages; none for null and blank texts."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
-    return F.array_distinct(F.transform(words, lambda w: F.hash(w)))
+    """The distinct 32-bit digests of a text's passages."""
+    return F.array_distinct(F.transform(passages(text), lambda p: F.hash(p)))
+
+
+def estimated_difference(first: Column, second: Column, one_in: int = 8) -> Column:
+    """About how many digests only one of two lists holds, judged by one digest in ``one_in``."""
+    sample = lambda digests: F.filter(digests, lambda d: F.pmod(d, F.lit(one_in)) == 0)
+    only = lambda a, b: F.size(F.array_except(sample(a), sample(b)))
+    return one_in * (only(first, second) + only(second, first))
 
 
 def _cell(digest: Column, table: int, cells: Column) -> Column:
@@ -121,20 +138,23 @@ def likeness(pairs: DataFrame, steps: int = 15, broadcast_pairs: int = 1_000_000
     ``first`` and ``second``; it is read again for every try, so it must not
     change. Returns ``pair`` and ``likeness``; two texts without passages are
     alike. The first try subtracts the tables of the two fingerprints, folded to
-    the smaller size. Where peeling fails, the pair is tried again with 5/3 as
-    many cells as both texts have passages, then with tables three times as
-    large each time, until none is left.
+    the smaller size. Where a sample of the digests shows that they differ by
+    more than these cells can tell, it takes 5/3 as many cells as both texts have
+    passages at once. Where peeling fails, the pair is tried again with that
+    many, then with tables three times as large each time, until none is left.
     """
     checkpoint_dir(pairs.sparkSession)
     total = F.size("first") + F.size("second")
     stored = F.least(table_cells(F.size("first")), table_cells(F.size("second")))
+    full = F.greatest(F.lit(24), F.ceil(total * 5 / 9).cast("int"))
+    fits = estimated_difference(F.col("first"), F.col("second")) <= 2 * stored
     sized = pairs.withColumn("total", total)
-    tried = _peeled(sized.withColumn("cells", stored), steps).checkpoint()
+    tried = _peeled(sized.withColumn("cells", F.when(fits, stored).otherwise(full)), steps).checkpoint()
     results = tried.where("difference IS NOT NULL")
-    larger, factor = F.greatest(F.lit(24), F.ceil(total * 5 / 9).cast("int")), 1
+    factor = 1
     while failures := (failed := tried.where("difference IS NULL").select("pair")).count():
         again = sized.join(F.broadcast(failed) if failures <= broadcast_pairs else failed, "pair", "left_semi")
-        tried = _peeled(again.withColumn("cells", larger * factor), steps).checkpoint()
+        tried = _peeled(again.withColumn("cells", full * F.when(fits, factor).otherwise(3 * factor)), steps).checkpoint()
         factor *= 3
         results = results.union(tried.where("difference IS NOT NULL"))
     shared = (F.col("total") - F.col("difference")) / (F.col("total") + F.col("difference"))

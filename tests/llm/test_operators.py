@@ -148,13 +148,33 @@ def test_fingerprint_likeness_matches_sets(spark):
 
 
 def test_fingerprints_of_versions(spark):
-    rows = [(1, "a b c\nd e", "a b c\nx", 1, 2), (2, None, "", 2, 3), (3, "", None, 3, 1), (3, "", None, 3, 1)]
+    first, later = sentence(8, 60), sentence(8, 45) + "\nx"
+    rows = [(1, first, later, 1, 2), (2, None, "", 2, 3), (3, "", None, 3, 1), (3, "", None, 3, 1)]
     found = rows_of(fingerprints.fingerprint_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, number long, following long")))
     assert len(found) == 4 and {r["near_edited"] for r in found if r["doc_id"] != 1} == {1.0}
-    assert [r["near_edited"] for r in found if r["doc_id"] == 1] == [pytest.approx(1 / 3)]
+    a, b = (set(r.p) for r in spark.createDataFrame([(first,), (later,)], "t string").select(fingerprints.passages(F.col("t")).alias("p")).collect())
+    assert 0.3 < len(a & b) / len(a | b) < 1
+    assert [r["near_edited"] for r in found if r["doc_id"] == 1] == [pytest.approx(len(a & b) / len(a | b))]
     assert len({r["fingerprint"] for r in found if r["doc_id"] != 1}) == 1
 
 
+def test_an_insertion_changes_only_passages_near_it(spark):
+    pick = random.Random(9)
+    line = [f"{pick.choice(WORDS)}{pick.randrange(1000)}" for _ in range(400)]
+    versions = [" ".join(line[:at] + ["added"] + line[at:]) for at in (0, 1, 200, 400)]
+    rows = [(i, " ".join(line), later, i, 0) for i, later in enumerate(versions)]
+    found = rows_of(fingerprints.fingerprint_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, number long, following long")))
+    assert len(found) == 4 and all(0.9 < r["near_edited"] < 1 for r in found)
+
+
+def test_passages_hold_the_whole_text(spark):
+    texts = ["one", " lead and\ttabs \n\n end ", "same " * 3000, "\u6f22" * 1700, sentence(3, 900), "", None, " \n"]
+    cut = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", fingerprints.passages(F.col("t")).alias("p")).collect()
+    for i, pieces in cut:
+        assert "".join(pieces).replace("\0", "") == (texts[i] or "").lstrip()
+        assert all(len(p) <= 501 for p in pieces)
+
+
 def test_stored_fingerprints_give_the_changed_passages(spark):
     pick = random.Random(5)
     number = lambda: pick.randrange(-2**31, 2**31)
