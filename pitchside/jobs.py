@@ -640,3 +640,10 @@ def standings_as_known_job(spark: SparkSession, folder: str) -> DataFrame:
     from pitchside.plans.as_known import standings_as_known
 
     return standings_as_known(match_version_history_job(spark, folder))
+
+
+def form_breaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's matches divided into stretches of steady form, to find when it changed lastingly."""
+    from pitchside.plans.form import form_breaks
+
+    return form_breaks(_results(spark, folder, SCORES))
