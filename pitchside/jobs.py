@@ -647,3 +647,10 @@ def form_breaks_job(spark: SparkSession, folder: str) -> DataFrame:
     from pitchside.plans.form import form_breaks
 
     return form_breaks(_results(spark, folder, SCORES))
+
+
+def in_play_chances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Win, draw and loss chances by minute and lead, from how earlier matches ended."""
+    from pitchside.plans.events import in_play_chances
+
+    return in_play_chances(_current_raw(spark, folder))
