@@ -17,13 +17,14 @@ result again.
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from pitchside.functions.kickoff import kickoff, utc_instant
+from pitchside.functions.seasons import season_parts
 from pitchside.operators import keys
-from pitchside.operators.records import NON_KEY_COLUMNS, counted_op
+from pitchside.operators.records import NON_KEY_COLUMNS, counted_op, latest_match_records
 from pitchside.plans import current as cur
 from pitchside.plans import matches as mplans
 from pitchside.plans import quality
@@ -121,8 +122,8 @@ def stream_arrival_counts(spark: SparkSession, folder: str, paths: StreamPaths,
     """Rows, late rows and distinct files per UTC arrival day, updated as rows arrive.
 
     Counts per (arrival day, file) are streaming state emitted in update mode;
-    each batch replaces those (day, file) rows in a table partitioned by day,
-    rewriting only the days it touched. Replaying a batch writes the same
+    each batch replaces those (day, file) rows in a table partitioned by year,
+    rewriting only the years it touched. Replaying a batch writes the same
     counts again, so nothing is counted twice.
     """
     feed = read_table_stream(spark, folder, "match_feed")
@@ -133,14 +134,9 @@ def stream_arrival_counts(spark: SparkSession, folder: str, paths: StreamPaths,
         F.count_if(F.coalesce(lag > F.lit(late_days * 86_400_000_000), F.lit(False))).alias("late"),
     )
     table_path = paths.sink("per_file")
-    parts = ["_day"]
 
     def write(batch: DataFrame, batch_id: int):
-        changed = batch.withColumn("_day", F.col("arrival_date").cast("string"))
-        stored = _read_or_empty(spark, table_path, changed)
-        touched = _touched(stored, changed, parts).select(*changed.columns)
-        keep = touched.join(changed.select("arrival_date", "source_file"), ["arrival_date", "source_file"], "left_anti")
-        _overwrite_partitions(keep.unionByName(changed).checkpoint(), table_path, parts)
+        _merge(spark, batch.withColumn(YEAR, F.year("arrival_date")), table_path, ["arrival_date", "source_file"])
 
     _run(per_file.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
     return spark.read.parquet(table_path).groupBy("arrival_date").agg(
@@ -156,7 +152,7 @@ def stream_kickoff_windows_watermarked(spark: SparkSession, folder: str, paths:
     week has fallen behind it is dropped and the week's state is released.
     Counts are emitted in update mode, so weeks still open are visible too:
     each batch replaces the changed (league, week) rows in a table
-    partitioned by league.
+    partitioned by year.
     """
     feed = read_table_stream(spark, folder, "match_feed")
     league = F.get(F.split(F.col("season"), "-"), 0)
@@ -170,18 +166,14 @@ def stream_kickoff_windows_watermarked(spark: SparkSession, folder: str, paths:
         .select("league", F.col("week.start").alias("week_start"), F.col("week.end").alias("week_end"), "matches")
     )
     table_path = paths.sink()
-    parts = ["_league"]
 
     def write(batch: DataFrame, batch_id: int):
-        changed = batch.withColumn("_league", _league_part(F.col("league")))
-        stored = _read_or_empty(spark, table_path, changed)
-        touched = _touched(stored, changed, parts).select(*changed.columns)
-        keys = ["league", "week_start"]
-        keep = touched.join(changed.select(*keys), [touched[c].eqNullSafe(changed[c]) for c in keys], "left_anti")
-        _overwrite_partitions(keep.unionByName(changed).checkpoint(), table_path, parts)
+        # by days since 1970, so that the session's time zone doesn't move a week to another year
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("week_start") / 86400).cast("int"))
+        _merge(spark, batch.withColumn(YEAR, F.year(day)), table_path, ["league", "week_start"])
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
-    return spark.read.parquet(table_path).drop(*parts)
+    return spark.read.parquet(table_path).drop(YEAR)
 
 
 def silences(kickoffs: DataFrame, idle_days: int) -> DataFrame:
@@ -224,24 +216,13 @@ def stream_idle_clubs(spark: SparkSession, folder: str, paths: StreamPaths, idle
     return silences(spark.read.parquet(paths.sink("kickoffs")), idle_days)
 
 
-def _latest_state(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest version of every natural key (state = one struct per key)."""
-    ranked = F.struct("received_at", "source_file", *NON_KEY_COLUMNS)
-    return feed.groupBy(*NATURAL_KEY).agg(F.max(ranked).alias("_latest"))
+#: Partition column of the merged tables. Years stay few however many leagues there are, so a batch writes few files.
+YEAR = "_year"
 
 
-PARTS = ["_league", "_year"]
-
-
-def _league_part(league: Column) -> Column:
-    """Partition value of a league: never empty or like a number, and different for null and empty text."""
-    return F.coalesce(F.concat(F.lit("league "), league), F.lit("none"))
-
-
-def _with_parts(df: DataFrame) -> DataFrame:
-    """Add the partition columns (league and season start year) derived from the season text."""
-    tokens = F.split(F.col("season"), "-")
-    return df.withColumn("_league", _league_part(F.get(tokens, 0))).withColumn("_year", F.get(tokens, 1).try_cast("int"))
+def _with_year(df: DataFrame) -> DataFrame:
+    """Add the season start year as the partition column."""
+    return df.withColumn(YEAR, season_parts(F.col("season"))[1])
 
 
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -254,53 +235,55 @@ def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
         return like.limit(0)
 
 
-def _touched(stored: DataFrame, changed: DataFrame, parts=PARTS) -> DataFrame:
+def _touched(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """Rows of ``stored`` in the partitions that ``changed`` touches."""
-    keys = changed.select(*parts).distinct()
-    cond = [stored[c].eqNullSafe(keys[c]) for c in parts]
-    return stored.join(keys, cond, "left_semi")
+    years = changed.select(YEAR).distinct()
+    return stored.join(years, stored[YEAR].eqNullSafe(years[YEAR]), "left_semi").select(*changed.columns)
+
 
+def _spread(df: DataFrame, keys: list[str], files: int = 8) -> DataFrame:
+    """Bring the rows of a partition together in up to ``files`` tasks, so that each partition gets few files."""
+    return df.repartition(YEAR, F.pmod(F.hash(*keys), F.lit(files)))
 
-def _overwrite_partitions(df: DataFrame, path: str, parts=PARTS) -> None:
+
+def _overwrite_partitions(df: DataFrame, path: str) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(YEAR).parquet(path)
+
+
+def _merge(spark: SparkSession, changed: DataFrame, path: str, keys: list[str]) -> None:
+    """Put ``changed`` rows in place of the stored rows with the same ``keys``, rewriting only the partitions they touch."""
+    touched = _touched(_read_or_empty(spark, path, changed), changed)
+    keep = touched.join(changed.select(*keys), [touched[c].eqNullSafe(changed[c]) for c in keys], "left_anti")
+    _overwrite_partitions(_spread(keep.unionByName(changed), keys).checkpoint(), path)
 
 
 def stream_league_standings(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
     """League tables kept current as records stream in; a newer version of a match replaces the older one.
 
     The latest version per natural key is streaming state emitted in update
-    mode, so a batch carries only the keys whose latest version changed. The
-    stored latest records and the standings are partitioned by league and
-    season start year; each batch merges the changed keys into the partitions
-    they touch (a per-key maximum, so a replayed batch gives the same result),
-    recomputes the standings of those league seasons only, and overwrites just
-    those partitions.
+    mode, so a batch carries only the keys whose latest version changed. Only
+    the columns up to the scores are kept. The stored latest records and the
+    standings are partitioned by season start year; each batch merges the
+    changed keys into the years they touch (a per-key maximum, so a replayed
+    batch gives the same result), recomputes the standings of those years only,
+    and overwrites just those partitions.
     """
     feed = read_table_stream(spark, folder, "match_feed")
     latest_path, standings_path = paths.sink("latest"), paths.sink()
 
     def write(batch: DataFrame, batch_id: int):
-        changed = _with_parts(batch.select(*NATURAL_KEY, "_latest.*").select(*FEED_COLUMNS)).where(
-            F.col("season").isNotNull() & F.col("competition_day").isNotNull()
-        )
-        stored = _read_or_empty(spark, latest_path, changed)
-        candidates = _touched(stored, changed).select(*changed.columns).unionByName(changed)
-        ranked = F.struct("received_at", "source_file", *NON_KEY_COLUMNS)
-        merged = (
-            candidates.groupBy(*NATURAL_KEY).agg(F.max(ranked).alias("_w"))
-            .select(*NATURAL_KEY, "_w.*").select(*FEED_COLUMNS)
-        )
-        merged = _with_parts(merged).checkpoint()
+        changed = _with_year(batch.where(F.col("season").isNotNull() & F.col("competition_day").isNotNull()))
+        candidates = _touched(_read_or_empty(spark, latest_path, changed), changed).unionByName(changed)
+        merged = _spread(_with_year(latest_match_records(candidates, "goals_away")), NATURAL_KEY).checkpoint()
         _overwrite_partitions(merged, latest_path)
         current = mplans.prepare_matches(merged.select(*FEED_COLUMNS), distinct_rows=True)
-        table = league_standings(cur.team_match_results(current))
-        _overwrite_partitions(table.withColumn("_league", _league_part(F.col("league"))).withColumn("_year", F.col("season_start_year")),
-                              standings_path)
+        table = league_standings(cur.team_match_results(current)).withColumn(YEAR, F.col("season_start_year"))
+        _overwrite_partitions(_spread(table, ["league"]), standings_path)
 
-    _run(_latest_state(feed).writeStream.outputMode("update").foreachBatch(write)
+    _run(latest_match_records(feed, "goals_away").writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", paths.checkpoint()))
-    return spark.read.parquet(standings_path).drop(*PARTS)
+    return spark.read.parquet(standings_path).drop(YEAR)
 
 
 def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
@@ -308,7 +291,7 @@ def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths)
 
     Rows are cleaned once and appended with their own kickoff; the earliest
     kickoff of every matchday is streaming state, emitted in update mode and
-    merged into a small table partitioned by league. The table joins the two
+    merged into a small table partitioned by year. The table joins the two
     when read, so a row imputed earlier shows the earliest
     date of its matchday over all rows seen so far without rewriting rows.
     """
@@ -330,13 +313,7 @@ def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths)
     dates_path = paths.sink("matchday_dates")
 
     def write_dates(batch: DataFrame, batch_id: int):
-        # changed matchdays replace their stored rows; only the leagues they touch are rewritten
-        changed = _with_parts(batch).drop("_year")
-        stored = _read_or_empty(spark, dates_path, changed)
-        touched = _touched(stored, changed, ["_league"]).select(*changed.columns)
-        keys = ["season", "competition_day"]
-        keep = touched.join(changed.select(*keys), keys, "left_anti")
-        _overwrite_partitions(keep.unionByName(changed).checkpoint(), dates_path, ["_league"])
+        _merge(spark, _with_year(batch), dates_path, ["season", "competition_day"])
 
     _run(dates.writeStream.outputMode("update").foreachBatch(write_dates)
          .option("checkpointLocation", paths.checkpoint("matchday_dates")))
@@ -346,7 +323,7 @@ def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths)
 def read_prepared_matches(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current view of the streamed matches table: appended rows joined with matchday dates."""
     stored = spark.read.parquet(paths.sink("rows")).drop("batch")
-    dates = spark.read.parquet(paths.sink("matchday_dates")).drop("_league").withColumnRenamed("season", "_season")
+    dates = spark.read.parquet(paths.sink("matchday_dates")).drop(YEAR).withColumnRenamed("season", "_season")
     joined = stored.join(dates, ["_season", "competition_day"], "left")
     extra = [c for c in stored.columns if c not in mplans.MATCHES_COLUMNS and c not in ("_season", "own_kickoff")]
     return joined.select(
@@ -362,7 +339,7 @@ def stream_apply_updates(spark: SparkSession, folder: str, paths: StreamPaths) -
     Both streams feed one candidate stream whose per-key maximum is state, so
     the winner depends only on received_at and update_id, never on arrival
     order. In update mode a batch carries only keys whose winner changed; the
-    merged table is partitioned by league and season start year, and each
+    merged table is partitioned by season start year, and each
     batch rewrites only the partitions those keys touch. A key whose winner is
     a delete is kept as a tombstone and left out when the table is read.
     Corrections with an unknown op are set aside in their own table.
@@ -383,20 +360,13 @@ def stream_apply_updates(spark: SparkSession, folder: str, paths: StreamPaths) -
     out_cols = MATCH_COLUMNS + ["changed_at", "origin"]
 
     def write(batch: DataFrame, batch_id: int):
-        changed = _with_parts(batch.select(
+        # a deleted key stays as a tombstone row, so a touched partition is never left empty
+        _merge(spark, _with_year(batch.select(
             *[F.col(c) if c in NATURAL_KEY else F.col(f"_w.{c}").alias(c) for c in MATCH_COLUMNS],
             F.col("_w.received_at").alias("changed_at"),
             F.when(F.col("_w._is_update") == 1, "update").otherwise("feed").alias("origin"),
             (F.col("_w.op") == "delete").alias("_deleted"),
-        ))
-        stored = _read_or_empty(spark, table_path, changed)
-        touched = _touched(stored, changed).select(*changed.columns)
-        keep = touched.join(
-            changed.select(*NATURAL_KEY), [touched[c].eqNullSafe(changed[c]) for c in NATURAL_KEY], "left_anti"
-        )
-        # a deleted key stays as a tombstone row, so a touched partition is never left empty
-        rewritten = keep.unionByName(changed).checkpoint()
-        _overwrite_partitions(rewritten, table_path)
+        )), table_path, NATURAL_KEY)
 
     _run(merged_state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
     rejected = updates.where(counted_op().isNull())
