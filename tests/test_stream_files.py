@@ -11,6 +11,7 @@ from tests.feed_rows import feed_frame
 
 TABLES = {
     "stream_apply_updates": "out",
+    "stream_league_standings": "out",
     "stream_arrival_counts": "per_file",
 }
 
