@@ -8,16 +8,15 @@ stops and restarts neither lose nor repeat rows.
 
 Exactly-once output comes from Spark's own mechanisms and idempotent writes:
 file sinks commit through their metadata log; stateless ``foreachBatch``
-writers overwrite a folder named after the batch id; stateful jobs emit only
-changed keys (update mode) and replace just the partitions those keys touch
-with a per-key merge, so a batch replayed after a failure writes the same
-result again.
+writers overwrite a folder named after the batch id; jobs that keep a table
+current replace just the partitions that a batch's keys touch with a per-key
+merge, so a batch replayed after a failure writes the same result again.
 """
 
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -121,25 +120,25 @@ def stream_quarantine(spark: SparkSession, folder: str, paths: StreamPaths) -> D
 def stream_arrival_counts(spark: SparkSession, folder: str, paths: StreamPaths, late_days: int = 7) -> DataFrame:
     """Rows, late rows and distinct files per UTC arrival day, updated as rows arrive.
 
-    Counts per (arrival day, file) are streaming state emitted in update mode;
-    each batch replaces those (day, file) rows in a table partitioned by year,
-    rewriting only the years it touched. Replaying a batch writes the same
-    counts again, so nothing is counted twice.
+    Each batch adds its counts per (arrival day, file) to a table, in a folder
+    named after the batch, so a replayed batch replaces its own counts and
+    nothing is counted twice. The counts of all batches add up when read.
     """
     feed = read_table_stream(spark, folder, "match_feed")
     lag = F.unix_micros("received_at") - F.unix_micros(kickoff(F.col("date"), F.col("time")))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    per_file = feed.groupBy(day.alias("arrival_date"), "source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(lag > F.lit(late_days * 86_400_000_000), F.lit(False))).alias("late"),
-    )
-    table_path = paths.sink("per_file")
 
-    def write(batch: DataFrame, batch_id: int):
-        _merge(spark, batch.withColumn(YEAR, F.year("arrival_date")), table_path, ["arrival_date", "source_file"])
+    def count(batch: DataFrame, batch_id: int):
+        return batch.groupBy(day.alias("arrival_date"), "source_file").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.coalesce(lag > F.lit(late_days * 86_400_000_000), F.lit(False))).alias("late"),
+        )
 
-    _run(per_file.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
-    return spark.read.parquet(table_path).groupBy("arrival_date").agg(
+    _run(feed.writeStream.foreachBatch(_batch_writer(paths.sink("per_file"), count))
+         .option("checkpointLocation", paths.checkpoint()))
+    per_file = spark.read.parquet(paths.sink("per_file")).groupBy("arrival_date", "source_file").agg(
+        F.sum("rows").alias("rows"), F.sum("late").alias("late"))
+    return per_file.groupBy("arrival_date").agg(
         F.sum("rows").alias("rows"), F.sum("late").alias("late"), F.count(F.lit(1)).alias("files")
     )
 
