@@ -237,7 +237,7 @@ def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 def _touched(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """Rows of ``stored`` in the partitions that ``changed`` touches."""
     years = changed.select(YEAR).distinct()
-    return stored.join(years, stored[YEAR].eqNullSafe(years[YEAR]), "left_semi").select(*changed.columns)
+    return stored.join(years, stored[YEAR].eqNullSafe(years[YEAR]), "left_semi")
 
 
 def _spread(df: DataFrame, keys: list[str], files: int = 8) -> DataFrame:
@@ -246,7 +246,10 @@ def _spread(df: DataFrame, keys: list[str], files: int = 8) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    ``df`` may read from ``path``: the old files go once all new ones are written.
+    """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(YEAR).parquet(path)
 
 
@@ -260,28 +263,30 @@ def _merge(spark: SparkSession, changed: DataFrame, path: str, keys: list[str])
 def stream_league_standings(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
     """League tables kept current as records stream in; a newer version of a match replaces the older one.
 
-    The latest version per natural key is streaming state emitted in update
-    mode, so a batch carries only the keys whose latest version changed. Only
-    the columns up to the scores are kept. The stored latest records and the
-    standings are partitioned by season start year; each batch merges the
-    changed keys into the years they touch (a per-key maximum, so a replayed
-    batch gives the same result), recomputes the standings of those years only,
-    and overwrites just those partitions.
+    The state is a table of the latest version per natural key, with the
+    columns up to the scores, partitioned by season start year. Each batch
+    merges its own latest versions into the years they touch (a per-key
+    maximum, so a replayed batch gives the same result), recomputes the
+    standings of those years only, and overwrites just those partitions.
     """
     feed = read_table_stream(spark, folder, "match_feed")
     latest_path, standings_path = paths.sink("latest"), paths.sink()
 
     def write(batch: DataFrame, batch_id: int):
-        changed = _with_year(batch.where(F.col("season").isNotNull() & F.col("competition_day").isNotNull()))
-        candidates = _touched(_read_or_empty(spark, latest_path, changed), changed).unionByName(changed)
-        merged = _spread(_with_year(latest_match_records(candidates, "goals_away")), NATURAL_KEY).checkpoint()
-        _overwrite_partitions(merged, latest_path)
-        current = mplans.prepare_matches(merged.select(*FEED_COLUMNS), distinct_rows=True)
+        fit = quality.fit_for_cleaning(batch)
+        seasons = _with_year(fit.select("season"))
+        if seasons.isEmpty():
+            return
+        changed = _with_year(latest_match_records(fit, "goals_away"))
+        candidates = _touched(_read_or_empty(spark, latest_path, changed), seasons).unionByName(changed)
+        merged = _with_year(latest_match_records(candidates, "goals_away"))
+        _overwrite_partitions(_spread(merged, NATURAL_KEY), latest_path)
+        stored = _touched(spark.read.schema(changed.schema).parquet(latest_path), seasons)
+        current = mplans.prepare_matches(stored.select(*FEED_COLUMNS), distinct_rows=True)
         table = league_standings(cur.team_match_results(current)).withColumn(YEAR, F.col("season_start_year"))
         _overwrite_partitions(_spread(table, ["league"]), standings_path)
 
-    _run(latest_match_records(feed, "goals_away").writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", paths.checkpoint()))
+    _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
     return spark.read.parquet(standings_path).drop(YEAR)
 
 
