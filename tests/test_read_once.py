@@ -17,6 +17,12 @@ def optimized(frame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_value_counts_for_all_its_texts():
+    values, toxic, texts = np.array([5.0, 1.0, 1.0, 0.0]), np.array([1, 1, 0, 0]), np.array([50, 50, 30, 70])
+    spread = [np.repeat(x, texts) for x in (values, toxic)]
+    assert best_threshold(values, toxic, {0: 900, 1: 100}, texts) == best_threshold(*spread, {0: 900, 1: 100}) == 3.0
+
+
 @pytest.mark.parametrize("stream", ["stream_arrival_counts", "stream_league_standings", "stream_prepare_matches"])
 def test_tables_are_the_only_state(spark, scratch, stream):
     feed_frame(spark, EDGE_ROWS).coalesce(1).write.parquet(f"{scratch}/in/match_feed.parquet")
