@@ -17,6 +17,12 @@ def optimized(frame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_goals_follow_their_means():
+    means = np.array([[0.0, 0.4], [1.7, 6.0]])
+    goals = forecasts._goals(np.random.default_rng(1), means, 200_000).astype(float)
+    assert np.allclose(goals.mean(axis=-1), means, atol=0.03) and np.allclose(goals.var(axis=-1), means, atol=0.1)
+
+
 def test_a_value_counts_for_all_its_texts():
     values, toxic, texts = np.array([5.0, 1.0, 1.0, 0.0]), np.array([1, 1, 0, 0]), np.array([50, 50, 30, 70])
     spread = [np.repeat(x, texts) for x in (values, toxic)]
