@@ -293,41 +293,35 @@ def stream_league_standings(spark: SparkSession, folder: str, paths: StreamPaths
 def stream_prepare_matches(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
     """The cleaned matches table, current with every batch.
 
-    Rows are cleaned once and appended with their own kickoff; the earliest
-    kickoff of every matchday is streaming state, emitted in update mode and
-    merged into a small table partitioned by year. The table joins the two
-    when read, so a row imputed earlier shows the earliest
-    date of its matchday over all rows seen so far without rewriting rows.
+    Rows are cleaned once and appended with their own kickoff. Each batch also
+    adds the earliest kickoff of its matchdays to a small table, whose minimum
+    per matchday is the state. The table joins the two when read, so a row
+    imputed earlier shows the earliest date of its matchday over all rows seen
+    so far without rewriting rows.
     """
     feed = read_table_stream(spark, folder, "match_feed")
 
-    def rows(batch: DataFrame, batch_id: int):
-        keyed = batch.where(F.col("season").isNotNull() & F.col("competition_day").isNotNull())
+    def write(batch: DataFrame, batch_id: int):
+        keyed = quality.fit_for_cleaning(batch)
         prepared = mplans.prepare_matches(keyed.withColumn("_season", F.col("season")), with_own_kickoff=True)
-        return _with_batch_ids(prepared, batch_id)
-
-    _run(feed.writeStream.foreachBatch(_batch_writer(paths.sink("rows"), rows))
-         .option("checkpointLocation", paths.checkpoint("rows")))
+        # the date is filled in when the table is read
+        rows = f"{paths.sink('rows')}/batch={batch_id}"
+        _with_batch_ids(prepared, batch_id).drop("date").write.mode("overwrite").parquet(rows)
+        dates = _earliest(spark.read.parquet(rows), F.col("own_kickoff"))
+        dates.write.mode("overwrite").parquet(f"{paths.sink('matchday_dates')}/batch={batch_id}")
 
-    dates = (
-        feed.where(F.col("season").isNotNull() & F.col("competition_day").isNotNull())
-        .select("season", "competition_day", kickoff(F.col("date"), F.col("time")).alias("k"))
-        .groupBy("season", "competition_day").agg(F.min("k").alias("competition_date"))
-    )
-    dates_path = paths.sink("matchday_dates")
+    _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("rows")))
+    return read_prepared_matches(spark, paths)
 
-    def write_dates(batch: DataFrame, batch_id: int):
-        _merge(spark, _with_year(batch), dates_path, ["season", "competition_day"])
 
-    _run(dates.writeStream.outputMode("update").foreachBatch(write_dates)
-         .option("checkpointLocation", paths.checkpoint("matchday_dates")))
-    return read_prepared_matches(spark, paths)
+def _earliest(rows: DataFrame, instant: Column) -> DataFrame:
+    return rows.groupBy("_season", "competition_day").agg(F.min(instant).alias("competition_date"))
 
 
 def read_prepared_matches(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current view of the streamed matches table: appended rows joined with matchday dates."""
     stored = spark.read.parquet(paths.sink("rows")).drop("batch")
-    dates = spark.read.parquet(paths.sink("matchday_dates")).drop(YEAR).withColumnRenamed("season", "_season")
+    dates = _earliest(spark.read.parquet(paths.sink("matchday_dates")), F.col("competition_date"))
     joined = stored.join(dates, ["_season", "competition_day"], "left")
     extra = [c for c in stored.columns if c not in mplans.MATCHES_COLUMNS and c not in ("_season", "own_kickoff")]
     return joined.select(
