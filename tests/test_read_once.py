@@ -17,6 +17,14 @@ def optimized(frame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_players_are_spread_after_their_match_met_its_substitutions(spark):
+    key = "season string, competition_day string, team_home string, team_away string"
+    matches = spark.createDataFrame([("s", "1", "A", "B", "l", 2016, "[u'ann']")], key + ", league string, season_start_year int, players string")
+    moves = spark.createDataFrame([("s", "1", "A", "B", 60, "ann", "bo")], key + ", minute int, player_off string, player_on string")
+    plan = optimized(events.substitution_minutes(matches, moves))
+    assert plan.index("Generate") < plan.index("Join")
+
+
 def test_goals_follow_their_means():
     means = np.array([[0.0, 0.4], [1.7, 6.0]])
     goals = forecasts._goals(np.random.default_rng(1), means, 200_000).astype(float)
