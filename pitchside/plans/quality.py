@@ -165,7 +165,8 @@ def payload_key_inventory(feed: DataFrame) -> DataFrame:
     """Statistic names per side with how often they appear, are null, and their distinct values."""
     texts = _side_texts(feed)
     maps = texts.select("side", "rows", payloads.stat_map(F.col("repaired"), F.col("parsed")).alias("m"))
-    entries = maps.select("side", "rows", F.explode("m").alias("key", "value"))
+    # for a plain explode, Spark would also decode the text of every single row, to leave out empty maps beforehand
+    entries = maps.select("side", "rows", F.explode_outer("m").alias("key", "value")).where("key IS NOT NULL")
     return entries.groupBy("side", "key").agg(
         F.sum("rows").alias("payloads"),
         F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_values"),

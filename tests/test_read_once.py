@@ -17,6 +17,11 @@ def optimized(frame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_payload_keys_are_decoded_after_equal_texts_are_counted(spark):
+    plan = optimized(quality.payload_key_inventory(feed_frame(spark, EDGE_ROWS)))
+    assert "from_json" not in plan[plan.rindex("Aggregate"):]
+
+
 def test_players_are_spread_after_their_match_met_its_substitutions(spark):
     key = "season string, competition_day string, team_home string, team_away string"
     matches = spark.createDataFrame([("s", "1", "A", "B", "l", 2016, "[u'ann']")], key + ", league string, season_start_year int, players string")
