@@ -254,10 +254,16 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
 
 
 def _merge(spark: SparkSession, changed: DataFrame, path: str, keys: list[str]) -> None:
+    # a batch comes out of the stream's state, which would be updated anew for each use
+    changed = changed.persist()
+    if changed.isEmpty():
+        changed.unpersist()
+        return
     """Put ``changed`` rows in place of the stored rows with the same ``keys``, rewriting only the partitions they touch."""
     touched = _touched(_read_or_empty(spark, path, changed), changed)
     keep = touched.join(changed.select(*keys), [touched[c].eqNullSafe(changed[c]) for c in keys], "left_anti")
-    _overwrite_partitions(_spread(keep.unionByName(changed), keys).checkpoint(), path)
+    _overwrite_partitions(_spread(keep.unionByName(changed), keys), path)
+    changed.unpersist()
 
 
 def stream_league_standings(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
