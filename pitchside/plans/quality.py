@@ -29,8 +29,8 @@ def _bad_goal(text: Column) -> Column:
 
 
 def _rejected(text: Column) -> Column:
-    repaired = payloads.repair_quotes(text)
-    return text.isNotNull() & ~payloads.is_object_text(repaired, payloads.parse_object(repaired))
+    accepted = payloads.once(payloads.repair_quotes(text), lambda r: payloads.is_object_text(r, payloads.parse_object(r)))
+    return text.isNotNull() & ~accepted
 
 
 def reason_flags(df: DataFrame) -> list[Column]:
@@ -57,8 +57,9 @@ def _reasons_array() -> Column:
 
 def quarantine_feed_rows(feed: DataFrame) -> DataFrame:
     """Feed rows with a problem, one row per row and reason (repeats repeat)."""
+    # for a plain explode, Spark would check every row a second time, to leave out those without reasons beforehand
     flagged = feed.select(*FEED_COLUMNS, *[c.alias(f"_r_{r}") for c, r in zip(reason_flags(feed), REASONS)])
-    return flagged.select(*FEED_COLUMNS, F.explode(_reasons_array()).alias("reason"))
+    return flagged.select(*FEED_COLUMNS, F.explode_outer(_reasons_array()).alias("reason")).where("reason IS NOT NULL")
 
 
 def fit_for_cleaning(feed: DataFrame) -> DataFrame:

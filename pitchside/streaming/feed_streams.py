@@ -108,10 +108,9 @@ def stream_quarantine(spark: SparkSession, folder: str, paths: StreamPaths) -> D
     feed = read_table_stream(spark, folder, "match_feed")
 
     def write(batch: DataFrame, batch_id: int):
-        batch.persist()
+        # each table reads the batch's files anew, which takes less than keeping whole decoded rows for the second one
         quality.quarantine_feed_rows(batch).write.mode("overwrite").parquet(f"{paths.sink('quarantine')}/batch={batch_id}")
         quality.fit_for_cleaning(batch).write.mode("overwrite").parquet(f"{paths.sink('to_clean')}/batch={batch_id}")
-        batch.unpersist()
 
     _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint()))
     return spark.read.parquet(paths.sink("quarantine")).drop("batch")

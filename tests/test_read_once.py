@@ -22,6 +22,11 @@ def test_payload_keys_are_decoded_after_equal_texts_are_counted(spark):
     assert "from_json" not in plan[plan.rindex("Aggregate"):]
 
 
+def test_rows_are_checked_once_for_the_quarantine(spark):
+    plan = optimized(quality.quarantine_feed_rows(feed_frame(spark, EDGE_ROWS)))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "size(" in line]
+
+
 def test_players_are_spread_after_their_match_met_its_substitutions(spark):
     key = "season string, competition_day string, team_home string, team_away string"
     matches = spark.createDataFrame([("s", "1", "A", "B", "l", 2016, "[u'ann']")], key + ", league string, season_start_year int, players string")
