@@ -27,6 +27,13 @@ def test_rows_are_checked_once_for_the_quarantine(spark):
     assert not [line for line in plan.splitlines() if "Filter" in line and "size(" in line]
 
 
+def test_event_lists_are_decoded_once(spark):
+    frame = spark.createDataFrame([("l", 2016, "[{'type': 'goal', 'player': 'ann'}]"), ("l", 2016, "[]"), ("l", 2016, None)], "league string, season_start_year int, events string")
+    scorers = events.top_scorers(frame)
+    assert [tuple(r) for r in scorers.collect()] == [("l", 2016, "ann", 1, 1)]
+    assert not [line for line in optimized(scorers).splitlines() if "Filter" in line and "size(" in line]
+
+
 def test_players_are_spread_after_their_match_met_its_substitutions(spark):
     key = "season string, competition_day string, team_home string, team_away string"
     matches = spark.createDataFrame([("s", "1", "A", "B", "l", 2016, "[u'ann']")], key + ", league string, season_start_year int, players string")
