@@ -26,7 +26,9 @@ def standings_as_known(history: DataFrame) -> DataFrame:
 
     A version adds its result to the table of the month it arrived in and takes
     it back in the month its successor did. Running sums over these changes give
-    all tables, so no match is repeated for every table that counts it.
+    all tables, so no match is repeated for every table that counts it. The sums
+    are made before they are spread over the tables: a league season can have
+    very many teams and months, so nothing is gathered by team after that.
     """
     league, start, _ = season_parts(F.col("season"))
     versions = history.where(F.col("season").isNotNull() & F.col("competition_day").isNotNull()).select(
@@ -47,15 +49,16 @@ def standings_as_known(history: DataFrame) -> DataFrame:
     monthly = counted.withColumn("points", 3 * F.col("won") + F.col("drawn")).groupBy(*LS, "team", "as_of").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
 
-    # every team stands in all later tables of its league season
+    # a team's totals stand in every table of its league season until they change again
+    in_order = Window.partitionBy(*LS, "team").orderBy("as_of")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = monthly.select(
+        *LS, "team", F.col("as_of").alias("since"), F.lead("as_of").over(in_order).alias("until"),
+        *[F.sum(c).over(so_far).alias(c) for c in COUNTS]).where("played > 0")
     tables = versions.select(*LS, F.col("added").alias("as_of")).distinct()
-    since = monthly.groupBy(*LS, "team").agg(F.min("as_of").alias("since"))
-    t, s = tables.alias("t"), since.alias("s")
-    grid = s.join(t, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in LS]).where("as_of >= since").select("s.*", "as_of").drop("since")
-    rows = monthly.unionByName(grid, allowMissingColumns=True).groupBy("as_of", *LS, "team").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS])
-    until = Window.partitionBy(*LS, "team").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    standing = rows.select("as_of", *LS, "team", *[F.sum(c).over(until).alias(c) for c in COUNTS]).where("played > 0")
+    s, t = totals.alias("s"), tables.alias("t")
+    standing = s.join(t, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in LS] + [F.expr("as_of >= since AND (until IS NULL OR as_of < until)")])
+    standing = standing.select("as_of", "s.*").drop("since", "until")
     standing = standing.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
     order = Window.partitionBy("as_of", *LS).orderBy(F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"))
     return standing.select(

@@ -13,6 +13,9 @@ from pitchside.plans.results import league_standings
 from pitchside.sources import tables
 
 TABLE = ["league", "season_start_year", "team", "played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_diff", "points", "position"]
+HISTORY = (
+    "season string, competition_day string, team_home string, team_away string, goals_home string, goals_away string, "
+    "deleted boolean, valid_from timestamp, valid_to timestamp")
 
 
 def test_tables_equal_a_replay(spark, data_dir):
@@ -42,3 +45,28 @@ def test_late_corrections_change_only_later_tables(spark):
     updates = spark.createDataFrame(gone, "update_id long, received_at timestamp, op string, " + columns)
     found = standings_as_known(match_version_history(feed, updates)).where("team = 'A'").orderBy("as_of")
     assert [(r.month, r.played, r.points, r.goal_diff) for r in found.select(F.month("as_of").alias("month"), "*").collect()] == [(10, 1, 1, 0), (12, 1, 0, -2)]
+
+
+def test_totals_are_summed_before_they_are_spread_over_the_tables(spark):
+    """A league season with very many teams and months must not be gathered by team and table in one task."""
+    history = spark.createDataFrame(
+        [("l-2016-2017", "1", "A", "B", "1", "0", False, datetime(2016, 9, 5, tzinfo=timezone.utc), None)],
+        HISTORY)
+    plan = standings_as_known(history)._jdf.queryExecution().optimizedPlan().toString()
+    after_join, join, _ = plan.partition("Join ")
+    assert join and "Aggregate" not in after_join
+
+
+def test_totals_stand_until_they_change(spark):
+    at = lambda month: datetime(2016, month, 5, tzinfo=timezone.utc)
+    version = lambda home, away, since, until=None, deleted=False: (
+        "l-2016-2017", "1", home, away, *((None, None) if deleted else ("1", "0")), deleted, at(since), until and at(until))
+    history = spark.createDataFrame(
+        [version("A", "B", 8, 10), version("A", "B", 10, 11, deleted=True), version("A", "B", 11), version("C", "D", 9), version("C", "E", 12)],
+        HISTORY)
+    found = {}
+    for r in standings_as_known(history).select(F.date_format("as_of", "yyyy-MM").alias("month"), "team", "played").collect():
+        found.setdefault(r.month, {})[r.team] = r.played
+    assert found == {
+        "2016-09": {"A": 1, "B": 1}, "2016-10": {"A": 1, "B": 1, "C": 1, "D": 1}, "2016-11": {"C": 1, "D": 1},
+        "2016-12": {"A": 1, "B": 1, "C": 1, "D": 1}, "2017-01": {"A": 1, "B": 1, "C": 2, "D": 1, "E": 1}}
