process_feed: split each feed line once

Symptom: process_feed spent nearly all its time on splitting CSV lines, and far more of it than one pass over the lines needs.
Evidence: Filters on season, matchday and kickoff were pushed down to the raw lines, where each of them split the line again, in every one of the four reads that cleaning and the malformed lines made.
Fix: The lines are split into records once and stored as Parquet for the length of the run; the malformed lines and cleaning read only the columns they need from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1915 -> 525 s, shuffle 1.11 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.52 GB, longest task 63 -> 12 s, peak JVM execution memory of a task 172 -> 171 MB; at 6 GB of input CPU 9586 -> 1695 s, shuffle 6.63 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.12 GB, longest task 168 -> 44 s, peak JVM execution memory of a task 449 -> 344 MB; with hot keys, at 1 GB of input CPU 1980 -> 520 s, shuffle 1.11 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.52 GB, longest task 70 -> 15 s, peak JVM execution memory of a task 172 -> 171 MB.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.plans.matches import prepare_matches, team_stats
 from pitchside.schema import MATCHES_COLUMNS
-from pitchside.sources.feed_csv import malformed_lines, read_matches_csv
+from pitchside.session import stored_for_now
+from pitchside.sources.feed_csv import malformed_lines, read_matches_csv, split_lines
 
 
 def process_feed(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -16,9 +17,11 @@ def process_feed(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict
     them without duplicates. Returns the bundle of derived tables by name.
     Malformed lines are written to ``malformed_lines`` with file and line number.
     """
-    malformed_lines(lines).write.mode("overwrite").parquet(f"{output_dir}/malformed_lines")
-    matches = prepare_matches(read_matches_csv(lines))
-    matches.write.mode("overwrite").parquet(f"{output_dir}/matches")
+    # cleaning reads its records several times, so the lines are split beforehand
+    with stored_for_now(spark, split_lines(lines), "split_lines") as split:
+        malformed_lines(split).write.mode("overwrite").parquet(f"{output_dir}/malformed_lines")
+        matches = prepare_matches(read_matches_csv(split))
+        matches.write.mode("overwrite").parquet(f"{output_dir}/matches")
     stored = spark.read.parquet(f"{output_dir}/matches")
     team_stats(stored).write.mode("overwrite").parquet(f"{output_dir}/team_stats")
     return {"team_stats": spark.read.parquet(f"{output_dir}/team_stats")}

@@ -2,8 +2,11 @@
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,6 +43,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "pitchside", *parts])
 
 
+@contextmanager
+def stored_for_now(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in a new shared folder, which is removed when the block ends."""
+    folder = shared_dir(spark, name, uuid.uuid4().hex)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def input_tag(folder: str) -> str:
     """Short stable tag of an input folder, to keep outputs of different inputs apart."""
     return hashlib.sha1(folder.encode()).hexdigest()[:12]

@@ -63,21 +63,41 @@ def lines_from_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    """Every line after a file's header with its kind, fields and the file's header."""
+    """Every line with its kind, fields and the file's header."""
     clean = lines.select("file_name", "line_no", strip_carriage_return(F.col("line")).alias("line"))
     headers = clean.where(F.col("line_no") == 1).select(
         "file_name", F.col("line").alias("header_line"), F.split("line", ",").alias("header")
     )
-    body = clean.where(F.col("line_no") > 1).join(headers, "file_name", "inner")
-    fields = split_fields(F.col("line"))
+    body = clean.where(F.col("line_no") >= 1).join(headers, "file_name", "inner")
+    # fields get a projection of their own, so that a line is split once for its kind and its values
+    split = body.select("*", split_fields(F.col("line")).alias("fields"))
     kind = (
-        F.when(F.col("line") == "", "blank")
+        F.when(F.col("line_no") == 1, "header")
+        .when(F.col("line") == "", "blank")
         .when(F.col("line") == F.col("header_line"), "repeated_header")
-        .when(fields.isNull(), "open_quote")
-        .when(F.size(fields) != F.size("header"), "field_count")
+        .when(F.col("fields").isNull(), "open_quote")
+        .when(F.size("fields") != F.size("header"), "field_count")
         .otherwise("data")
     )
-    return body.select("file_name", "line_no", "line", "header", fields.alias("fields"), kind.alias("kind"))
+    return split.select("file_name", "line_no", "line", "header", "fields", kind.alias("kind"))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``kind``: data lines as match records, the others with their text.
+
+    ``read_matches_csv`` and ``malformed_lines`` take this result in place of
+    lines, so a job that needs both, or reads the records several times, splits
+    the lines once and stores them. Lines already split are returned as they are.
+    """
+    if "kind" in lines.columns:
+        return lines
+
+    def bound(name):
+        pos = F.array_position(F.col("header"), name)
+        return F.when((F.col("kind") == "data") & (pos > 0), F.try_element_at(F.col("fields"), pos.cast("int"))).alias(name)
+
+    text = F.when(F.col("kind") != "data", F.col("line")).alias("line")
+    return _classified(lines).select("file_name", "line_no", text, "kind", *[bound(c) for c in RECORD_COLUMNS])
 
 
 def missing_columns(header: Column) -> Column:
@@ -110,18 +130,12 @@ def read_matches_csv(lines: DataFrame) -> DataFrame:
     headers and malformed lines yield no row (see ``malformed_lines``).
     """
     check_headers(lines)
-    data = _classified(lines).where(F.col("kind") == "data")
-
-    def bound(name):
-        pos = F.array_position(F.col("header"), name)
-        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int"))).alias(name)
-
-    return data.select(*[bound(c) for c in RECORD_COLUMNS], "file_name", "line_no")
+    return split_lines(lines).where(F.col("kind") == "data").select(*RECORD_COLUMNS, "file_name", "line_no")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Quarantine of lines that yield no record because they are malformed, with file and line number."""
-    return _classified(lines).where(F.col("kind").isin("open_quote", "field_count")).select(
+    return split_lines(lines).where(F.col("kind").isin("open_quote", "field_count")).select(
         "file_name", "line_no", "line", F.col("kind").alias("reason")
     )
 

@@ -7,7 +7,10 @@ import pytest
 
 from pitchside.functions import literals
 from pitchside.llm.toxicity import best_threshold
-from pitchside.plans import events, forecasts, quality
+from pitchside.plans import batch, events, forecasts, quality
+from pitchside.schema import MATCH_COLUMNS
+from pitchside.session import shared_dir
+from pitchside.sources import feed_csv
 from pitchside.streaming import feed_streams
 from pitchside.streaming.feed_streams import StreamPaths
 from tests.feed_rows import EDGE_ROWS, feed_frame
@@ -42,6 +45,40 @@ def test_players_are_spread_after_their_match_met_its_substitutions(spark):
     assert plan.index("Generate") < plan.index("Join")
 
 
+HEADER = ",".join(MATCH_COLUMNS)
+RECORD = 'liga-2016-2017,1,26.08.2016,20:30,"A, B",C,3,1,"{\'shots\': \'12\'}",,,'
+
+
+def feed_lines(spark, *texts):
+    return spark.createDataFrame([("f.csv", n, text) for n, text in texts], "file_name string, line_no bigint, line string")
+
+
+def test_cleaning_does_not_split_the_lines_of_a_feed_again(spark, scratch, monkeypatch):
+    given = []
+    monkeypatch.setattr(batch, "prepare_matches", lambda records, clean=batch.prepare_matches: given.append(optimized(records)) or clean(records))
+    # line 3 comes twice, and both count as matches of their own
+    lines = feed_lines(spark, (1, HEADER), (2, 'open,"x'), (3, RECORD), (3, RECORD))
+    stats = batch.process_feed(spark, lines, scratch)["team_stats"].collect()
+    assert given and "regexp_extract_all" not in given[0]
+    assert sorted((r.team, r.shots) for r in stats) == [("A, B", "12"), ("A, B", "12"), ("C", None), ("C", None)]
+    assert len({r.match_id for r in stats}) == 2
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/malformed_lines").collect()] == [2]
+    left = Path(shared_dir(spark, "split_lines").removeprefix("file:"))
+    assert not [*left.glob("*")]
+
+
+def test_split_lines_give_the_same_tables_as_lines(spark, scratch):
+    lines = feed_lines(spark, (1, HEADER + "\r"), (2, ""), (3, HEADER), (4, 'open,"x'), (5, "a,b"), (6, RECORD + "\r"), (7, "," * 11), (None, RECORD), (0, RECORD))
+    lines = lines.union(spark.createDataFrame([("headless.csv", 2, RECORD)], lines.schema))
+    feed_csv.split_lines(lines).write.parquet(f"{scratch}/split")
+    split = spark.read.parquet(f"{scratch}/split")
+    for table in (feed_csv.read_matches_csv, feed_csv.malformed_lines):
+        assert sorted(map(tuple, table(split).collect()), key=repr) == sorted(map(tuple, table(lines).collect()), key=repr)
+    assert sorted(r.line_no for r in feed_csv.read_matches_csv(split).collect()) == [6, 7]
+    with pytest.raises(ValueError, match="lack match columns"):
+        feed_csv.read_matches_csv(feed_csv.split_lines(feed_lines(spark, (1, "season,date"))))
+
+
 @pytest.mark.parametrize("text", [
     "[{'a': 1.5, 'a': 1}]", "[{'a': [], 'a': 1}]", "[{'a': {}, 'a': 1}]", "['{']", "[{'a': true}]", "{'a': 1}", "[{'a': 007}]", "[{'a': 'b' 'c'}]"])
 def test_lists_of_other_values_stay_rejected(text):
