@@ -43,6 +43,9 @@ def test_players_are_spread_after_their_match_met_its_substitutions(spark):
     moves = spark.createDataFrame([("s", "1", "A", "B", 60, "ann", "bo")], key + ", minute int, player_off string, player_on string")
     plan = optimized(events.substitution_minutes(matches, moves))
     assert plan.index("Generate") < plan.index("Join")
+    # the join takes lineups as texts, and each substitution as one row
+    joined = plan[plan.index("Join"):]
+    assert "regexp_extract_all" not in joined and "Generate" not in joined
 
 
 HEADER = ",".join(MATCH_COLUMNS)
