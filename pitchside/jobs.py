load_csv_path: read the files for one table, not for each

Symptom: load_csv_path read and split the same CSV files again for the malformed lines, the header check, the matches and their matchday dates.
Evidence: Its plans held 14 text scans and 30 shuffles, and 417,897 rows were read for 52,415 lines.
Fix: The lines are split once and stored by kind for the length of the run; each table then reads only the lines of its kind, and the dates only the columns they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1784 -> 622 s, shuffle 2.10 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.66 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 8526 -> 2083 s, shuffle 12.57 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 23.41 -> 10.08 GB, longest task 159 -> 34 s, peak JVM execution memory of a task 241 -> 273 MB; with hot keys, at 1 GB of input CPU 1761 -> 655 s, shuffle 2.10 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.66 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -392,11 +392,13 @@ def read_matches_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_csv_path_job(spark: SparkSession, path: str) -> DataFrame:
     """Clean the match CSV files at ``path``, a file or a folder, and write the matches table; malformed lines are written aside."""
     from pitchside.plans.batch import load_matches
-    from pitchside.sources.feed_csv import lines_from_path, malformed_lines
+    from pitchside.session import stored_for_now
+    from pitchside.sources.feed_csv import lines_from_path, malformed_lines, split_lines
 
-    lines = lines_from_path(spark, path)
-    _store(spark, malformed_lines(lines), "malformed_lines", path)
-    return _store(spark, load_matches(lines), "loaded_matches", path)
+    # by kind, so that each table made of the lines reads only its own
+    with stored_for_now(spark, split_lines(lines_from_path(spark, path)), "split_lines", "kind") as split:
+        _store(spark, malformed_lines(split), "malformed_lines", path)
+        return _store(spark, load_matches(split), "loaded_matches", path)
 
 
 def feed_file_validation_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,12 +44,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 @contextmanager
-def stored_for_now(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """``df`` as a Parquet table in a new shared folder, which is removed when the block ends."""
+def stored_for_now(spark: SparkSession, df: DataFrame, name: str, *by: str) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table, partitioned ``by`` columns, in a new shared folder that is removed when the block ends."""
     folder = shared_dir(spark, name, uuid.uuid4().hex)
     try:
-        df.write.parquet(folder)
-        yield spark.read.parquet(folder)
+        df.write.partitionBy(*by).parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)  # no rows leave no file to tell the columns
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from pitchside import jobs
 from pitchside.functions import literals
 from pitchside.llm.toxicity import best_threshold
 from pitchside.plans import batch, events, forecasts, quality
@@ -70,6 +71,23 @@ def test_cleaning_does_not_split_the_lines_of_a_feed_again(spark, scratch, monke
     assert not [*left.glob("*")]
 
 
+def test_loading_cleans_stored_records(spark, scratch, monkeypatch):
+    given = []
+    monkeypatch.setattr(batch, "prepare_matches", lambda records, clean=batch.prepare_matches, **kw: given.extend(records.inputFiles()) or clean(records, **kw))
+    Path(scratch, "a.csv").write_text(f'{HEADER}\n{RECORD}\nopen,"x\n{RECORD}\n')
+    Path(scratch, "b.csv").write_text(f"{HEADER}\n")
+    matches = jobs.load_csv_path_job(spark, scratch)
+    assert given and not [f for f in given if f.endswith(".csv")]
+    assert [r.team_home for r in matches.collect()] == ["A, B"] * 2 and matches.select("id").distinct().count() == 2
+
+
+def test_a_feed_without_lines_gives_empty_tables(spark, scratch):
+    none = feed_lines(spark, (1, HEADER)).limit(0)
+    assert batch.process_feed(spark, none, f"{scratch}/out")["team_stats"].count() == 0
+    Path(scratch, "none.csv").touch()
+    assert jobs.load_csv_path_job(spark, f"{scratch}/none.csv").count() == 0
+
+
 def test_split_lines_give_the_same_tables_as_lines(spark, scratch):
     lines = feed_lines(spark, (1, HEADER + "\r"), (2, ""), (3, HEADER), (4, 'open,"x'), (5, "a,b"), (6, RECORD + "\r"), (7, "," * 11), (None, RECORD), (0, RECORD))
     lines = lines.union(spark.createDataFrame([("headless.csv", 2, RECORD)], lines.schema))
