process_feed: count copies of records in small tasks

Symptom: On large feeds, a single process_feed task held more memory than any other while it counted copies of records.
Evidence: Copies were first counted in the tasks that read the stored records, so each held all the distinct records of its file split.
Fix: Records are shuffled by file and line first, and counted in the shuffle's partitions, whose number grows with the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1915 -> 525 s, shuffle 1.11 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.52 GB, longest task 63 -> 12 s, peak JVM execution memory of a task 172 -> 171 MB; at 6 GB of input CPU 9586 -> 1695 s, shuffle 6.63 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.12 GB, longest task 168 -> 44 s, peak JVM execution memory of a task 449 -> 344 MB; with hot keys, at 1 GB of input CPU 1980 -> 520 s, shuffle 1.11 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.52 GB, longest task 70 -> 15 s, peak JVM execution memory of a task 172 -> 171 MB.

@@ -20,7 +20,8 @@ def process_feed(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict
     # cleaning reads its records several times, so the lines are split beforehand
     with stored_for_now(spark, split_lines(lines), "split_lines") as split:
         malformed_lines(split).write.mode("overwrite").parquet(f"{output_dir}/malformed_lines")
-        matches = prepare_matches(read_matches_csv(split))
+        # copies are counted by line, so that no task holds all the records of a large file split
+        matches = prepare_matches(read_matches_csv(split).repartition("file_name", "line_no"))
         matches.write.mode("overwrite").parquet(f"{output_dir}/matches")
     stored = spark.read.parquet(f"{output_dir}/matches")
     team_stats(stored).write.mode("overwrite").parquet(f"{output_dir}/team_stats")

@@ -63,7 +63,7 @@ def test_cleaning_does_not_split_the_lines_of_a_feed_again(spark, scratch, monke
     # line 3 comes twice, and both count as matches of their own
     lines = feed_lines(spark, (1, HEADER), (2, 'open,"x'), (3, RECORD), (3, RECORD))
     stats = batch.process_feed(spark, lines, scratch)["team_stats"].collect()
-    assert given and "regexp_extract_all" not in given[0]
+    assert given and "regexp_extract_all" not in given[0] and "RepartitionByExpression [file_name" in given[0]
     assert sorted((r.team, r.shots) for r in stats) == [("A, B", "12"), ("A, B", "12"), ("C", None), ("C", None)]
     assert len({r.match_id for r in stats}) == 2
     assert [r.line_no for r in spark.read.parquet(f"{scratch}/malformed_lines").collect()] == [2]
